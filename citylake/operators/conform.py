@@ -5,8 +5,10 @@ reads only the columns the contract needs."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from citylake.contracts import ColumnSpec, TableContract
+from citylake.contracts import TYPE_NAMES, ColumnSpec, TableContract
 from citylake.functions.columns import (
     lenient_cast,
     timestamp_from_date_time,
@@ -14,7 +16,27 @@ from citylake.functions.columns import (
 )
 
 
-def column_expression(spec: ColumnSpec) -> Column:
+def _typed_cast(name: str, source_type: T.DataType | None, type_name: str) -> Column:
+    """Cast a raw column by contract type.  Text is parsed leniently (what
+    does not parse becomes null); typed sources take a plain cast, which
+    stays a cheap primitive conversion and lets filters reach the scan."""
+    target = TYPE_NAMES.get(type_name, type_name)
+    if source_type is None or isinstance(source_type, T.StringType):
+        return lenient_cast(name, type_name)
+    if source_type.simpleString() == target:
+        return F.col(name)
+    if isinstance(source_type, T.NumericType) and type_name in ("float", "double"):
+        return F.col(name).cast(target)
+    if isinstance(source_type, T.IntegralType) and type_name in ("int", "long"):
+        return F.col(name).try_cast(target)
+    if isinstance(source_type, (T.TimestampType, T.TimestampNTZType, T.DateType)) and type_name in (
+        "timestamp", "date"
+    ):
+        return F.col(name).cast(target)
+    return lenient_cast(name, type_name)
+
+
+def column_expression(spec: ColumnSpec, source_types: dict | None = None) -> Column:
     """The typed expression for one contract column."""
     source = spec.source
     if isinstance(source, (list, tuple)):
@@ -29,7 +51,7 @@ def column_expression(spec: ColumnSpec) -> Column:
         else:
             raise ValueError(f"column {spec.name}: timestamp needs 2 or 4 parts, got {len(source)}")
     else:
-        expr = lenient_cast(source, spec.type)
+        expr = _typed_cast(source, (source_types or {}).get(source), spec.type)
     return expr.alias(spec.name)
 
 
@@ -40,9 +62,10 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     the validation report can name it as missing.
     """
     present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
     for spec in contract.sourced_columns:
         parts = spec.source if isinstance(spec.source, (list, tuple)) else [spec.source]
         if all(p in present for p in parts):
-            exprs.append(column_expression(spec))
+            exprs.append(column_expression(spec, types))
     return df.select(*exprs)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER
 from citylake.operators import enrich
@@ -61,18 +62,30 @@ class CleanPlatform:
 
     # Size bounds for broadcasting ------------------------------------------
     # A clean dimension never has more rows than its raw source, so the raw
-    # row count (read from file footers) bounds what would be broadcast.
+    # row counts bound what would be broadcast.  All three are counted in
+    # one small job, and only when a plan first needs one.
     @cached_property
+    def _dimension_rows(self) -> dict:
+        tagged = [
+            self.raw.zones().select(F.lit("zones").alias("t")),
+            self.raw.weather().select(F.lit("weather").alias("t")),
+            self.raw.air_quality().select(F.lit("air").alias("t")),
+        ]
+        union = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+        counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return {k: counts.get(k, 0) for k in ("zones", "weather", "air")}
+
+    @property
     def zone_bound(self) -> int:
-        return self.raw.zones().count()
+        return self._dimension_rows["zones"]
 
-    @cached_property
+    @property
     def weather_bound(self) -> int:
-        return self.raw.weather().count()
+        return self._dimension_rows["weather"]
 
-    @cached_property
+    @property
     def air_bound(self) -> int:
-        return self.raw.air_quality().count()
+        return self._dimension_rows["air"]
 
     # Derived tables --------------------------------------------------------
     def trips_with_zones(self) -> DataFrame:

@@ -40,3 +40,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{shared_root(spark)}/citylake-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
