@@ -87,11 +87,13 @@ def one_reading_per_hour(air: DataFrame, latest: bool = False) -> DataFrame:
 
 
 def join_air_quality(trips: DataFrame, air_hourly: DataFrame, row_bound: int | None = None) -> DataFrame:
-    """Add ``measurement`` from the reading of the pickup county and pickup
-    hour; county text must match exactly.  ``air_hourly`` is the output of
+    """Add ``measurement`` (and any further reading columns) from the reading
+    of the pickup county and pickup hour; county text must match exactly.
+    ``air_hourly`` has one row per county and hour, as made by
     :func:`one_reading_per_hour`."""
+    values = [c for c in air_hourly.columns if c not in ("county", "hour")]
     right = air_hourly.select(
-        F.col("county").alias("pu_county"), F.col("hour").alias("_pu_hour"), "measurement"
+        F.col("county").alias("pu_county"), F.col("hour").alias("_pu_hour"), *values
     )
     if "_pu_hour" not in trips.columns:
         trips = trips.withColumn("_pu_hour", hour_floor("pu_datetime"))

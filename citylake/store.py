@@ -20,7 +20,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -78,17 +79,30 @@ class TableStore:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
 
+    def _entries(self) -> list:
+        """The log, read once per store object and then kept in step with
+        this object's own writes (one writer per store)."""
+        if self._log is None:
+            self._log = self.history().collect()
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process wrote."""
+        self._log = None
+
     def table_history(self, name: str) -> list:
         """History rows of one table, oldest first.  The log holds one row per
         write, so it stays small and is read on the driver."""
-        rows = self.history().filter(F.col("table_name") == name).collect()
+        rows = [r for r in self._entries() if r.table_name == name]
         return sorted(rows, key=lambda r: r.table_version)
 
     def _append_history(self, row: dict) -> None:
         full = {f.name: row.get(f.name) for f in HISTORY_SCHEMA.fields}
+        entries = self._entries()
         self.spark.createDataFrame([full], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.history_path
         )
+        entries.append(Row(**full))
 
     def version(self, name: str) -> int | None:
         """Current load version of a table, or None if never written."""
@@ -127,9 +141,14 @@ class TableStore:
         source_schema_version: int | None = None,
         tag: str | None = None,
         loaded_at: dt.datetime | None = None,
+        skip_empty: bool = False,
+        known_rows: int | None = None,
     ) -> WriteResult:
         """Write ``df`` as the table's next version (replacing or appending)
-        and commit it with one history row."""
+        and commit it with one history row.  With ``skip_empty`` a write of
+        no rows is not committed: the table and its version stay as they
+        were.  ``known_rows`` skips counting the written files when the
+        caller already knows how many rows it wrote."""
         if mode not in ("overwrite", "append"):
             raise ValueError(mode)
         current = self.version(name)
@@ -139,7 +158,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = known_rows if known_rows is not None else self.spark.read.parquet(path).count()
+        if skip_empty and rows == 0:
+            return WriteResult(name, current if current is not None else -1, 0)
         self._append_history(
             {
                 "table_name": name,
