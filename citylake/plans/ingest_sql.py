@@ -59,3 +59,18 @@ INGEST_SQL = {
     "build_platform": BUILD_PLATFORM_SQL,
     "contract_validation_report": CONTRACT_VALIDATION_REPORT_SQL,
 }
+
+PARTITION_TRIPS_BY_DATE_SQL = CLEAN_TABLES + "SELECT *, CAST(pu_datetime AS DATE) AS pu_date FROM clean_trips"
+PARTITION_TRIPS_BY_COUNTY_SQL = CLEAN_TABLES + """
+SELECT t.pu_datetime, t.do_datetime, t.pu_location_id, t.do_location_id, t.fare_amount, z.county AS pu_county
+FROM clean_trips t JOIN clean_zones z ON z.location_id = t.pu_location_id
+"""
+EXPORT_WEATHER_CSV_SQL = CLEAN_TABLES + "SELECT * FROM clean_weather"
+EXPORT_TRIP_BATCH_PARQUET_SQL = "SELECT * FROM trip_updates"
+
+LAYOUT_SQL = {
+    "partition_trips_by_date": PARTITION_TRIPS_BY_DATE_SQL,
+    "partition_trips_by_county": PARTITION_TRIPS_BY_COUNTY_SQL,
+    "export_weather_csv": EXPORT_WEATHER_CSV_SQL,
+    "export_trip_batch_parquet": EXPORT_TRIP_BATCH_PARQUET_SQL,
+}
