@@ -10,34 +10,37 @@ from pyspark.sql import types as T
 
 from citylake.contracts import TYPE_NAMES, ColumnSpec, TableContract
 from citylake.functions.columns import (
-    lenient_cast,
-    timestamp_from_date_time,
-    timestamp_from_parts,
+    lenient_cast_sql,
+    quote,
+    timestamp_from_date_time_sql,
+    timestamp_from_parts_sql,
 )
 
 
-def _typed_cast(name: str, source_type: T.DataType | None, type_name: str) -> Column:
-    """Cast a raw column by contract type.  Text is parsed leniently (what
-    does not parse becomes null); typed sources take a plain cast, which
-    stays a cheap primitive conversion and lets filters reach the scan."""
+def _typed_cast_sql(name: str, source_type: T.DataType | None, type_name: str) -> str:
+    """SQL text casting a raw column by contract type.  Text is parsed
+    leniently (what does not parse becomes null); typed sources take a plain
+    cast, which stays a cheap primitive conversion and lets filters reach
+    the scan."""
     target = TYPE_NAMES.get(type_name, type_name)
+    q = quote(name)
     if source_type is None or isinstance(source_type, T.StringType):
-        return lenient_cast(name, type_name)
+        return lenient_cast_sql(name, type_name)
     if source_type.simpleString() == target:
-        return F.col(name)
+        return q
     if isinstance(source_type, T.NumericType) and type_name in ("float", "double"):
-        return F.col(name).cast(target)
+        return f"CAST({q} AS {target.upper()})"
     if isinstance(source_type, T.IntegralType) and type_name in ("int", "long"):
-        return F.col(name).try_cast(target)
+        return f"try_cast({q} AS {target.upper()})"
     if isinstance(source_type, (T.TimestampType, T.TimestampNTZType, T.DateType)) and type_name in (
         "timestamp", "date"
     ):
-        return F.col(name).cast(target)
-    return lenient_cast(name, type_name)
+        return f"CAST({q} AS {target.upper()})"
+    return lenient_cast_sql(name, type_name)
 
 
-def column_expression(spec: ColumnSpec, source_types: dict | None = None) -> Column:
-    """The typed expression for one contract column."""
+def column_sql(spec: ColumnSpec, source_types: dict | None = None) -> str:
+    """SQL text of the typed expression for one contract column, aliased."""
     source = spec.source
     if isinstance(source, (list, tuple)):
         if spec.type != "timestamp":
@@ -45,14 +48,19 @@ def column_expression(spec: ColumnSpec, source_types: dict | None = None) -> Col
                 f"column {spec.name}: several source columns need type timestamp, got {spec.type}"
             )
         if len(source) == 2:
-            expr = timestamp_from_date_time(*source)
+            expr = timestamp_from_date_time_sql(*source)
         elif len(source) == 4:
-            expr = timestamp_from_parts(*source)
+            expr = timestamp_from_parts_sql(*source)
         else:
             raise ValueError(f"column {spec.name}: timestamp needs 2 or 4 parts, got {len(source)}")
     else:
-        expr = _typed_cast(source, (source_types or {}).get(source), spec.type)
-    return expr.alias(spec.name)
+        expr = _typed_cast_sql(source, (source_types or {}).get(source), spec.type)
+    return f"{expr} AS {quote(spec.name)}"
+
+
+def column_expression(spec: ColumnSpec, source_types: dict | None = None) -> Column:
+    """The typed expression for one contract column."""
+    return F.expr(column_sql(spec, source_types))
 
 
 def conform(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -61,11 +69,10 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     A column whose raw source is absent is left out rather than failing, so
     the validation report can name it as missing.
     """
-    present = set(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
     for spec in contract.sourced_columns:
         parts = spec.source if isinstance(spec.source, (list, tuple)) else [spec.source]
-        if all(p in present for p in parts):
-            exprs.append(column_expression(spec, types))
-    return df.select(*exprs)
+        if all(p in types for p in parts):
+            exprs.append(column_sql(spec, types))
+    return df.selectExpr(*exprs)

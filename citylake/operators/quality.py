@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citylake.contracts import TYPE_NAMES, TableContract
+from citylake.functions.columns import quote
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -26,53 +27,59 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _rule_violation(contract: TableContract, name: str) -> Column:
+def _rule_violation_sql(contract: TableContract, name: str) -> str:
     spec = contract.column(name)
-    broken = F.coalesce(~F.expr(spec.rule), F.lit(False))
+    broken = f"coalesce(NOT ({spec.rule}), false)"
     if spec.nullable:
         return broken
-    return F.col(name).isNull() | broken
+    return f"({quote(name)} IS NULL OR {broken})"
 
 
-def removal_checks(contract: TableContract, columns: list[str] | None = None) -> list[tuple[str, Column]]:
-    """Ordered (check name, violation) pairs whose truth removes a row:
+def removal_checks_sql(contract: TableContract, columns: list[str] | None = None) -> list[tuple[str, str]]:
+    """Ordered (check name, SQL violation) pairs whose truth removes a row:
     nulls in not-null keys, column rules, then the row rule.  Checks on
     columns absent from ``columns`` are skipped."""
     present = set(columns) if columns is not None else set(contract.column_names)
-    checks: list[tuple[str, Column]] = []
+    checks: list[tuple[str, str]] = []
     for k in contract.not_null_keys:
         if k in present:
-            checks.append((f"not_null:{k}", F.col(k).isNull()))
+            checks.append((f"not_null:{k}", f"{quote(k)} IS NULL"))
     for spec in contract.sourced_columns:
         if spec.rule and spec.name in present:
-            checks.append((f"rule:{spec.name}", _rule_violation(contract, spec.name)))
+            checks.append((f"rule:{spec.name}", _rule_violation_sql(contract, spec.name)))
     if contract.row_rule:
-        checks.append(("row_rule", F.coalesce(~F.expr(contract.row_rule), F.lit(False))))
+        checks.append(("row_rule", f"coalesce(NOT ({contract.row_rule}), false)"))
     return checks
 
 
-def reported_checks(contract: TableContract, columns: list[str]) -> list[tuple[str, Column]]:
-    """Checks counted by batch validation: nulls in required, key and
-    not-null-key columns, then the column rules and the row rule."""
+def removal_checks(contract: TableContract, columns: list[str] | None = None) -> list[tuple[str, Column]]:
+    """:func:`removal_checks_sql` as Columns."""
+    return [(n, F.expr(v)) for n, v in removal_checks_sql(contract, columns)]
+
+
+def reported_checks(contract: TableContract, columns: list[str]) -> list[tuple[str, str]]:
+    """Checks counted by batch validation, as SQL text: nulls in required,
+    key and not-null-key columns, then the column rules and the row rule."""
     present = set(columns)
     must_fill: list[str] = []
     for c in list(contract.required_columns) + list(contract.primary_key) + list(contract.not_null_keys):
         if c in present and c not in must_fill:
             must_fill.append(c)
-    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in must_fill]
-    checks += [(n, v) for n, v in removal_checks(contract, columns) if not n.startswith("not_null:")]
+    checks = [(f"not_null:{c}", f"{quote(c)} IS NULL") for c in must_fill]
+    checks += [(n, v) for n, v in removal_checks_sql(contract, columns) if not n.startswith("not_null:")]
     return checks
 
 
+def keep_predicate_sql(contract: TableContract, columns: list[str] | None = None) -> str:
+    checks = removal_checks_sql(contract, columns)
+    if not checks:
+        return "true"
+    return "NOT (" + " OR ".join(f"({v})" for _, v in checks) + ")"
+
+
 def keep_predicate(contract: TableContract, columns: list[str] | None = None) -> Column:
     """True for rows that break no removal check."""
-    checks = removal_checks(contract, columns)
-    if not checks:
-        return F.lit(True)
-    any_broken = checks[0][1]
-    for _, v in checks[1:]:
-        any_broken = any_broken | v
-    return ~any_broken
+    return F.expr(keep_predicate_sql(contract, columns))
 
 
 def apply_rules(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -82,11 +89,13 @@ def apply_rules(df: DataFrame, contract: TableContract) -> DataFrame:
 
 def first_violation(df: DataFrame, contract: TableContract, labels: bool = True) -> Column:
     """Name of the first removal check a row breaks, or null."""
-    expr = None
-    for name, v in removal_checks(contract, df.columns):
-        label = contract.check_labels.get(name, name) if labels else name
-        expr = F.when(v, F.lit(label)) if expr is None else expr.when(v, F.lit(label))
-    return expr if expr is not None else F.lit(None).cast("string")
+    checks = removal_checks_sql(contract, df.columns)
+    if not checks:
+        return F.lit(None).cast("string")
+    arms = " ".join(
+        f"WHEN {v} THEN '{contract.check_labels.get(n, n) if labels else n}'" for n, v in checks
+    )
+    return F.expr(f"CASE {arms} END")
 
 
 def rule_violations(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -109,17 +118,13 @@ def survivors(df: DataFrame, key: list[str] | tuple[str, ...], order: list[str]
     order = [c for c in (order if order is not None else df.columns) if c not in key]
     if not order:
         return df.select(*key).distinct() if len(df.columns) == len(key) else df.dropDuplicates(key)
-    ranked = F.struct(
-        *[
-            e
-            for i, c in enumerate(order)
-            for e in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))
-        ]
+    fields = ", ".join(
+        f"{quote(c)} IS NULL AS n{i}, {quote(c)} AS v{i}" for i, c in enumerate(order)
     )
-    best = df.groupBy(*key).agg(F.min(ranked).alias("_best"))
-    by_name = {c: F.col(c) for c in key}
-    by_name.update({c: F.col(f"_best.v{i}").alias(c) for i, c in enumerate(order)})
-    return best.select(*[by_name[c] for c in df.columns if c in by_name])
+    best = df.groupBy(*key).agg(F.expr(f"min(struct({fields}))").alias("_best"))
+    position = {c: i for i, c in enumerate(order)}
+    out = [quote(c) if c in key else f"_best.v{position[c]} AS {quote(c)}" for c in df.columns if c in key or c in position]
+    return best.selectExpr(*out)
 
 
 def dedupe(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -190,7 +195,7 @@ def check_counts(df: DataFrame, contract: TableContract, table_name: str | None
     table_name = table_name or contract.name
     checks = reported_checks(contract, df.columns)
     aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.count_if(v).alias(f"c{i}") for i, (_, v) in enumerate(checks)
+        F.expr(f"count_if({v})").alias(f"c{i}") for i, (_, v) in enumerate(checks)
     ]
     counts = df.agg(*aggs)
     pairs = ", ".join([f"'{n}', c{i}" for i, (n, _) in enumerate(checks)] + ["'empty', if(n = 0, 1L, 0L)"])

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from citylake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER
 from citylake.operators import enrich
 from citylake.operators.quality import IngestFrames, ingest_frames
+from citylake.session import file_signature
 from citylake.sources.readers import RawTables
 
+# Raw row counts of the dimension sources, by their file signatures.
+_DIMENSION_ROWS: dict = {}
+
 
 class CleanPlatform:
     """Clean tables and the integrated table over raw sources in ``data_dir``."""
@@ -63,9 +67,20 @@ class CleanPlatform:
     # Size bounds for broadcasting ------------------------------------------
     # A clean dimension never has more rows than its raw source, so the raw
     # row counts bound what would be broadcast.  All three are counted in
-    # one small job, and only when a plan first needs one.
+    # one small job when a plan first needs one, and kept per file signature
+    # (path, bytes, files, modification time) so unchanged sources are not
+    # recounted by every query.
     @cached_property
     def _dimension_rows(self) -> dict:
+        key = tuple(
+            file_signature(self.spark, self.raw.path(t))
+            for t in ("zone_lookup", "weather_hourly", "air_quality_hourly")
+        )
+        if key not in _DIMENSION_ROWS:
+            _DIMENSION_ROWS[key] = self._count_dimension_rows()
+        return _DIMENSION_ROWS[key]
+
+    def _count_dimension_rows(self) -> dict:
         tagged = [
             self.raw.zones().select(F.lit("zones").alias("t")),
             self.raw.weather().select(F.lit("weather").alias("t")),

@@ -48,3 +48,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    """(path, total bytes, latest modification time) of a file or folder,
+    from the file system's listing; changes whenever its contents change."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
