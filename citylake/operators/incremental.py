@@ -17,17 +17,38 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def insert_new_rows(target: DataFrame, batch: DataFrame, match_columns: list[str]) -> DataFrame:
+# Most distinct batch days whose list is broadcast to narrow a merge target.
+NARROW_DAY_LIMIT = 100_000
+
+
+def narrow_to_batch_days(target: DataFrame, batch: DataFrame, time_column: str, limit: int = NARROW_DAY_LIMIT) -> DataFrame:
+    """Target rows on the calendar days (of ``time_column``) that the batch
+    touches, nulls matching nulls.  Only those rows can equal a batch row,
+    so the merge shuffles them instead of the whole table.  The day list is
+    counted first and broadcast only within ``limit``; beyond it the target
+    is used whole."""
+    days = batch.select(F.to_date(time_column).alias("_day")).distinct()
+    if days.count() > limit:
+        return target
+    return target.join(
+        F.broadcast(days), F.to_date(target[time_column]).eqNullSafe(days["_day"]), "left_semi"
+    )
+
+
+def insert_new_rows(target: DataFrame, batch: DataFrame, match_columns: list[str], time_column: str | None = None) -> DataFrame:
     """Batch rows with no target row equal in every ``match_columns``
     column (nulls equal).  Repeats inside the batch are all kept, and no
     target row is touched.
 
     Written as a left anti join on null-safe equality, which Spark still
-    plans as a hash-partitioned equi-join; only the match columns of the
-    target are read, deduplicated first so repeated target rows cost one
-    probe entry.
+    plans as a hash-partitioned equi-join.  Only the match columns of the
+    target are read, narrowed to the batch's days when ``time_column`` is
+    given, and deduplicated so repeated target rows cost one probe entry.
     """
-    existing = target.select(*match_columns).dropDuplicates()
+    existing = target.select(*match_columns)
+    if time_column is not None:
+        existing = narrow_to_batch_days(existing, batch, time_column)
+    existing = existing.dropDuplicates()
     return batch.join(existing, null_safe_match(batch, existing, match_columns), "left_anti")
 
 

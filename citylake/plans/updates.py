@@ -159,7 +159,7 @@ def apply_update(
     )
     valid = observed.filter(keep)
     match = [c for c in base_contract.column_names]
-    new_rows = insert_new_rows(store.read(name), valid, match)
+    new_rows = insert_new_rows(store.read(name), valid, match, time_key(base_contract))
     result = store.write(name, new_rows, mode="append", skip_empty=True, loaded_at=clock)
     metrics = counted.get
     schema_version = current_schema_version(store, name, clock)
@@ -208,6 +208,15 @@ def upsert_update(
     return run
 
 
+def time_key(contract: TableContract) -> str | None:
+    """The first timestamp column of the contract's key, used to narrow a
+    merge to the days a batch touches."""
+    for c in contract.primary_key:
+        if contract.column(c).type == "timestamp":
+            return c
+    return None
+
+
 UPDATE_SOURCES = (
     ("trip_updates", TAXI_TRIPS_UPDATE, TAXI_TRIPS),
     ("weather_updates", WEATHER_UPDATE, WEATHER),

@@ -85,7 +85,7 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
         try:
             keep = keep_predicate(contract, conformed.columns)
             counts = conformed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~keep).alias("bad")).collect()[0]
-            new_rows = insert_new_rows(before, conformed.filter(keep), TAXI_TRIPS.column_names)
+            new_rows = insert_new_rows(before, conformed.filter(keep), TAXI_TRIPS.column_names, "pu_datetime")
             result = store.write(name, new_rows, mode="append", skip_empty=True, tag=tag)
         finally:
             conformed.unpersist()
