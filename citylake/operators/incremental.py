@@ -21,20 +21,30 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
 NARROW_DAY_LIMIT = 100_000
 
 
-def narrow_to_batch_days(target: DataFrame, batch: DataFrame, time_column: str, limit: int = NARROW_DAY_LIMIT) -> DataFrame:
-    """Target rows on the calendar days (of ``time_column``) that the batch
-    touches, nulls matching nulls.  Only those rows can equal a batch row,
-    so the merge shuffles them instead of the whole table.  The day list is
-    counted first and broadcast only within ``limit``; beyond it the target
-    is used whole."""
+def split_by_batch_days(target: DataFrame, batch: DataFrame, time_column: str, limit: int = NARROW_DAY_LIMIT):
+    """(rows on the batch's days, rows on other days) of ``target`` by the
+    calendar day of ``time_column``, nulls matching nulls; or None when the
+    batch spans more than ``limit`` days.  The day list is counted before
+    it is broadcast, and both sides are map-side filters of one scan."""
     days = batch.select(F.to_date(time_column).alias("_day")).distinct()
     if days.count() > limit:
-        return target
-    return target.join(
-        F.broadcast(days), F.to_date(target[time_column]).eqNullSafe(days["_day"]), "left_semi"
+        return None
+    on_day = F.to_date(target[time_column]).eqNullSafe(days["_day"])
+    return (
+        target.join(F.broadcast(days), on_day, "left_semi"),
+        target.join(F.broadcast(days), on_day, "left_anti"),
     )
 
 
+def narrow_to_batch_days(target: DataFrame, batch: DataFrame, time_column: str, limit: int = NARROW_DAY_LIMIT) -> DataFrame:
+    """Target rows on the calendar days (of ``time_column``) that the batch
+    touches.  Only those rows can equal a batch row, so the merge shuffles
+    them instead of the whole table; beyond ``limit`` days the target is
+    used whole."""
+    parts = split_by_batch_days(target, batch, time_column, limit)
+    return target if parts is None else parts[0]
+
+
 def insert_new_rows(target: DataFrame, batch: DataFrame, match_columns: list[str], time_column: str | None = None) -> DataFrame:
     """Batch rows with no target row equal in every ``match_columns``
     column (nulls equal).  Repeats inside the batch are all kept, and no

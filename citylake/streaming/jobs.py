@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citylake.contracts import TAXI_TRIPS, TAXI_TRIPS_UPDATE, TAXI_ZONE_LOOKUP
 from citylake.operators.conform import conform
 from citylake.operators.enrich import bounded_broadcast, zone_roles
-from citylake.operators.incremental import insert_new_rows
+from citylake.operators.incremental import insert_new_rows, split_by_batch_days
 from citylake.operators.monitoring import RUN_KEY
 from citylake.operators.quality import apply_rules, dedupe, keep_predicate
 from citylake.plans.ingest import run_platform
@@ -54,7 +54,11 @@ def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
     """Keep the clean trip table equal to cleaning all rows seen so far: each
     micro-batch's valid rows meet the stored rows and one survivor per key
     is kept (smallest fare, then distance, nulls last) -- a minimum, so the
-    arrival order does not matter."""
+    arrival order does not matter.
+
+    The key holds the pickup time, so only stored rows on the batch's
+    pickup days can meet a batch row: those are deduplicated with the batch
+    and the rest pass through without a shuffle."""
     name = TAXI_TRIPS.name
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -62,8 +66,17 @@ def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
         if _committed(store, name, tag):
             return
         valid = apply_rules(conform(batch, TAXI_TRIPS), TAXI_TRIPS)
-        rows = valid if not store.exists(name) else store.read(name).unionByName(valid)
-        store.write(name, dedupe(rows, TAXI_TRIPS), mode="overwrite", tag=tag)
+        if not store.exists(name):
+            rows = dedupe(valid, TAXI_TRIPS)
+        else:
+            current = store.read(name)
+            parts = split_by_batch_days(current, valid, "pu_datetime")
+            if parts is None:
+                rows = dedupe(current.unionByName(valid), TAXI_TRIPS)
+            else:
+                touched, untouched = parts
+                rows = untouched.unionByName(dedupe(touched.unionByName(valid), TAXI_TRIPS))
+        store.write(name, rows, mode="overwrite", tag=tag)
 
     _run(stream, checkpoint, handle)
 

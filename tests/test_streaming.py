@@ -33,3 +33,16 @@ def test_stream_merge_equals_batch_merge(spark, small_dir):
     streamed = sorted(map(repr, jobs.stream_merge_trip_updates(spark, small_dir).collect()))
     batch = sorted(map(repr, updates.apply_trip_updates(spark, small_dir).collect()))
     assert streamed == batch
+
+
+def test_many_micro_batches_equal_batch_cleaning(spark, small_dir, scratch_dir):
+    from citylake.plans.platform import CleanPlatform
+
+    source = f"{scratch_dir}/arriving/trip_records.parquet"
+    spark.read.parquet(f"{small_dir}/trip_records.parquet").repartition(4).write.parquet(source)
+    store = TableStore(spark, f"{scratch_dir}/store")
+    stream = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    jobs.ingest_trip_stream(store, stream, f"{scratch_dir}/store/_streams/ingest")
+    assert len(store.table_history(TAXI_TRIPS.name)) >= 2
+    got = sorted(map(repr, store.read(TAXI_TRIPS.name).collect()))
+    assert got == sorted(map(repr, CleanPlatform(spark, small_dir).trips.collect()))
