@@ -213,6 +213,19 @@ class TableStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def versions(self, name: str) -> DataFrame:
+        """A table's versions, newest first: operation, load time, rows read
+        and written, and the source versions a derived table reflects."""
+        return (
+            self.history()
+            .filter(F.col("table_name") == name)
+            .select(
+                "table_version", "operation", "loaded_at", "rows_read", "rows_written",
+                "source_version", "source_schema_version", "partition_column",
+            )
+            .orderBy(F.col("table_version").desc())
+        )
+
     def row_count(self, name: str) -> int:
         """Rows of a table from the history, without reading it."""
         return sum(r.rows_written or 0 for r in self._segments(name))

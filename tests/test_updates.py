@@ -119,3 +119,15 @@ def test_upsert_replay_changes_nothing(spark, small_dir, platform):
     assert len(once) == len({r[0] for r in once})
     updates.upsert_update(platform, raw.weather_updates(), WEATHER_UPDATE, WEATHER)
     assert _rows(platform.read("weather")) == once
+
+
+def test_store_versions_list_every_write(spark, small_dir, platform):
+    raw = RawTables(spark, small_dir)
+    updates.apply_update(platform, raw.trip_updates(), TAXI_TRIPS_UPDATE, TAXI_TRIPS)
+    versions = platform.versions("taxi_trips").collect()
+    assert [v.table_version for v in versions] == [1, 0]
+    assert [v.operation for v in versions] == ["append", "overwrite"]
+    platform.drop("taxi_trips")
+    assert not platform.exists("taxi_trips")
+    platform.write("taxi_trips", platform.spark.createDataFrame([(1,)], "x int"))
+    assert platform.version("taxi_trips") == 3
