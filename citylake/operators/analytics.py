@@ -125,23 +125,27 @@ def weather_demand(trips_with_county: DataFrame, weather_conditions: DataFrame)
 
 def weekday_hour_demand(trips: DataFrame) -> DataFrame:
     """Trips per English weekday and pickup hour; by day text, then trips
-    descending."""
+    descending.  At most 7 x 24 rows, so they are sorted in one partition
+    without a range shuffle."""
     return (
         trips.groupBy(
             weekday_name("pu_datetime").alias("day"),
             F.hour("pu_datetime").cast("int").alias("hour"),
         )
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy(F.col("day"), F.col("trips").desc(), F.col("hour"))
+        .coalesce(1)
+        .sortWithinPartitions(F.col("day"), F.col("trips").desc(), F.col("hour"))
     )
 
 
 def monthly_demand(trips: DataFrame) -> DataFrame:
-    """Trips per English month name, years pooled; by month text."""
+    """Trips per English month name, years pooled; by month text.  At most
+    12 rows, sorted in one partition."""
     return (
         trips.groupBy(month_name("pu_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("month")
+        .coalesce(1)
+        .sortWithinPartitions("month")
     )
 
 

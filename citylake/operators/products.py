@@ -68,11 +68,13 @@ def approx_weather_impact_demand(integrated: DataFrame, rsd: float = 0.01) -> Da
 
 
 def week_day_demand(integrated: DataFrame) -> DataFrame:
-    """Trips per English weekday, fewest first."""
+    """Trips per English weekday, fewest first (at most 7 rows, sorted in
+    one partition)."""
     return (
         integrated.groupBy(weekday_name("pu_datetime").alias("day"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .orderBy("trips", "day")
+        .coalesce(1)
+        .sortWithinPartitions("trips", "day")
     )
 
 

@@ -83,11 +83,17 @@ def weather_demand_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.weekday_hour_demand(CleanPlatform(spark, data_dir).integrated())
+    """Trips per weekday and pickup hour of the integrated trips.  The
+    integration only widens trips (one row in, one row out, pickup time
+    unchanged), so the count is taken over the clean trips and no lookup
+    table is read."""
+    return A.weekday_hour_demand(CleanPlatform(spark, data_dir).trips)
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.monthly_demand(CleanPlatform(spark, data_dir).integrated())
+    """Trips per month name of the integrated trips, counted over the clean
+    trips for the same reason as :func:`weekday_hour_demand`."""
+    return A.monthly_demand(CleanPlatform(spark, data_dir).trips)
 
 
 def trips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,9 @@ def approx_weather_impact_demand(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def week_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.week_day_demand(CleanPlatform(spark, data_dir).integrated())
+    """Trips per weekday of the integrated trips, counted over the clean
+    trips (the integration keeps every trip and its pickup time)."""
+    return P.week_day_demand(CleanPlatform(spark, data_dir).trips)
 
 
 def county_trip_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_integrated_plan_broadcasts_dimensions(spark, mid_dir):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, mid_dir):
-    df = jobs.monthly_demand(spark, mid_dir)
+    df = A.monthly_demand(CleanPlatform(spark, mid_dir).integrated())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(PULocationID), IsNotNull(DOLocationID)]" in plan
     assert "passenger_count" not in plan and "tip_amount" not in plan
