@@ -63,19 +63,48 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
+INDEX_BUCKETS = 64
+
+
+def dense_index(df: DataFrame, group: list[str], order: list[str], buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """Add ``idx``, a dense 0..k-1 numbering of the rows of each ``group``.
+
+    Rows are hashed into buckets and numbered inside each (group, bucket);
+    each bucket's offset is the running total of the bucket sizes before it,
+    computed on a table of groups x buckets rows.  No task ever holds more
+    than one bucket of one group, and the numbering depends only on the
+    rows, not on the partitioning."""
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
+    tagged = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*group, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = tagged.withColumn("_local", F.row_number().over(local) - 1)
+    sizes = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    # groups x buckets rows: small by construction, so it is broadcast.
+    joined = numbered.join(F.broadcast(offsets), [*group, "_bucket"], "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias("idx"))
+
+
+def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct values of each column as text, one row per (column_name,
+    value); null is a value of its own.  Rows are turned long and
+    deduplicated with map-side combining, so each task ships only its
+    distinct values."""
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    )
+    return long.distinct()
+
+
 def value_pools(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct values of each column as text (null is a value of its own),
     with a dense index 0..k-1 per column: ``column_name, value, idx``.
 
     The rows are turned long and deduplicated with map-side combining, so
-    each task ships only its distinct values; the index window is
-    partitioned by column and sees one column's distinct values."""
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
-    )
-    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-    return distinct.select("column_name", "value", (F.row_number().over(w) - 1).alias("idx"))
+    each task ships only its distinct values; the index is assigned within
+    hash buckets, so even a column with very many values is spread out."""
+    return dense_index(distinct_values(df, columns), ["column_name"], ["value"])
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -115,7 +144,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.col(f"tmin_{i}").alias("min_time"), F.col(f"tmax_{i}").alias("max_time"),
             ))
     if cats:
-        counts = value_pools(df, cats).groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
+        counts = distinct_values(df, cats).groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
         parts.append(counts.select(
             "column_name", F.lit("categorical").alias("kind"), "distinct_count",
             *[F.lit(None).cast("double").alias(n) for n in ("mean", "stddev", "min_value", "max_value")],

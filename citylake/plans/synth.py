@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.contracts import WEATHER
@@ -17,6 +17,7 @@ from citylake.functions.columns import lenient_double, lenient_int, timestamp_fr
 from citylake.operators.enrich import bounded_broadcast
 from citylake.operators.synth import (
     clipped_normal,
+    dense_index,
     draw_categoricals,
     inject_duplicates as add_duplicates,
     profile_columns,
@@ -160,11 +161,10 @@ def generate_air_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
     stats = _numeric_stats(raw, ("sample_measurement", "mdl"))
     combos = raw.select(*AIR_SITE_COLUMNS).distinct()
     k = combos.count()
-    # The combinations are few (one per monitoring site and method); their
-    # count is known before they are numbered and broadcast.
-    numbered = combos.select(
-        (F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in AIR_SITE_COLUMNS])) - 1).alias("_combo"),
-        *AIR_SITE_COLUMNS,
+    # Combinations are numbered densely within hash buckets; their count is
+    # known before they are broadcast.
+    numbered = dense_index(combos.withColumn("_all", F.lit(0)), ["_all"], list(AIR_SITE_COLUMNS)).select(
+        F.col("idx").alias("_combo"), *AIR_SITE_COLUMNS
     )
     gmt = F.timestamp_add("HOUR", F.col("id"), _ntz(start))
     local = F.timestamp_add("HOUR", F.lit(-6), gmt)

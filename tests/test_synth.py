@@ -71,3 +71,16 @@ def test_air_batch_keeps_sites_whole(spark, small_dir):
         batch[c].eqNullSafe(combos[c]) for c in jobs.AIR_SITE_COLUMNS], how="left_anti").count() == 0
     aqi = batch.select(F.col("aqi").cast("int").alias("a")).agg(F.min("a"), F.max("a")).collect()[0]
     assert 0 <= aqi[0] <= aqi[1] <= 499
+
+
+def test_dense_index_is_a_bijection(spark):
+    df = spark.range(1000).selectExpr("id % 3 AS g", "CAST(id AS STRING) AS v").union(
+        spark.createDataFrame([(0, None)], "g long, v string"))
+    out = S.dense_index(df, ["g"], ["v"], buckets=7).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append(r.idx)
+    for g, idx in by_group.items():
+        assert sorted(idx) == list(range(len(idx))), g
+    again = {(r.g, r.v): r.idx for r in S.dense_index(df.repartition(5), ["g"], ["v"], buckets=7).collect()}
+    assert again == {(r.g, r.v): r.idx for r in out}
