@@ -16,10 +16,19 @@ BY_DATE = "taxi_trips_by_date"
 BY_COUNTY = "taxi_trips_by_county"
 
 
+def clustered(df: DataFrame, column: str, spark: SparkSession) -> DataFrame:
+    """Rows range-partitioned by (``column``, pickup time) and sorted, so
+    each task writes a contiguous run of partition values: about one file
+    per value plus one per task, instead of one per value per task.  The
+    pickup time in the range key splits a hot value over several tasks."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, column, "pu_datetime").sortWithinPartitions(column, "pu_datetime")
+
+
 def trips_by_date_layout(store: TableStore) -> None:
     """Store the clean trips with ``pu_date``, partitioned by it."""
     trips = store.read(TAXI_TRIPS.name).withColumn("pu_date", F.to_date("pu_datetime"))
-    store.write(BY_DATE, trips.sortWithinPartitions("pu_date"), partition_by="pu_date")
+    store.write(BY_DATE, clustered(trips, "pu_date", store.spark), partition_by="pu_date")
 
 
 def trips_by_county_layout(store: TableStore) -> None:
@@ -28,7 +37,7 @@ def trips_by_county_layout(store: TableStore) -> None:
     trips = enrich.with_pickup_county(
         store.read(TAXI_TRIPS.name), store.read(TAXI_ZONE_LOOKUP.name), store.row_count(TAXI_ZONE_LOOKUP.name)
     ).select("pu_datetime", "do_datetime", "pu_location_id", "do_location_id", "fare_amount", "pu_county")
-    store.write(BY_COUNTY, trips.sortWithinPartitions("pu_county"), partition_by="pu_county")
+    store.write(BY_COUNTY, clustered(trips, "pu_county", store.spark), partition_by="pu_county")
 
 
 def _store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
