@@ -52,18 +52,22 @@ def distance_by_rain_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precipitation_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest hourly precipitation seen by any integrated trip."""
     return A.precipitation_range(CleanPlatform(spark, data_dir).integrated())
 
 
 def distance_by_precip_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean distance per whole-millimetre precipitation bucket."""
     return A.distance_by_precip_bucket(CleanPlatform(spark, data_dir).integrated())
 
 
 def count_unmatched_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrated trips whose pickup location has no county."""
     return A.count_unmatched_county(CleanPlatform(spark, data_dir).integrated())
 
 
 def trips_by_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per exact air measurement of the pickup county and hour."""
     return A.trips_by_air_quality(CleanPlatform(spark, data_dir).integrated())
 
 
@@ -97,34 +101,42 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup county for trips with a known zone, largest first."""
     return A.trips_by_county(CleanPlatform(spark, data_dir).trips_with_county(how="inner"))
 
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole-second trip length per pickup date."""
     return A.daily_avg_duration(CleanPlatform(spark, data_dir).trips)
 
 
 def avg_fare_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per pickup county for trips with a known zone."""
     return A.avg_fare_by_county(CleanPlatform(spark, data_dir).trips_with_county(how="inner"))
 
 
 def describe_integrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric integrated column."""
     return A.describe_columns(CleanPlatform(spark, data_dir).integrated())
 
 
 def trip_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the main integrated measures."""
     return A.value_quartiles(CleanPlatform(spark, data_dir).integrated())
 
 
 def daily_county_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date and known pickup county."""
     return P.daily_county_demand(CleanPlatform(spark, data_dir).integrated())
 
 
 def weather_impact_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, active hours and trips per hour by weather condition and county."""
     return P.weather_impact_demand(CleanPlatform(spark, data_dir).integrated())
 
 
 def approx_weather_impact_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather impact with active hours counted by HyperLogLog sketches."""
     return P.approx_weather_impact_demand(CleanPlatform(spark, data_dir).integrated())
 
 
@@ -135,6 +147,7 @@ def week_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_trip_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits, entries and net outflow per county between different counties."""
     return P.county_trip_flow(CleanPlatform(spark, data_dir).integrated())
 
 
@@ -149,6 +162,7 @@ def county_hour_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the clean and the integrated trips, to expose fan-out or loss."""
     p = CleanPlatform(spark, data_dir)
     return enrich.reconcile_row_counts({"taxi_trips": p.trips, "integrated_taxi_trips": p.integrated()})
 
@@ -159,6 +173,7 @@ def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip keys held by several rows that pass the rules, with how often."""
     return duplicate_keys(CleanPlatform(spark, data_dir).trip_frames.passed, TAXI_TRIPS.primary_key)
 
 

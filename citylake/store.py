@@ -20,7 +20,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,11 +154,16 @@ class TableStore:
         current = self.version(name)
         version = 0 if current is None else current + 1
         path = f"{self.root}/{name}/v{version}"
+        counter = None
+        if known_rows is None:
+            # Rows are counted while they are written, not by a second pass.
+            counter = Observation()
+            df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        rows = known_rows if known_rows is not None else self.spark.read.parquet(path).count()
+        rows = known_rows if counter is None else int(counter.get["rows"])
         if skip_empty and rows == 0:
             return WriteResult(name, current if current is not None else -1, 0)
         self._append_history(

@@ -151,6 +151,7 @@ def hourly_county_counts(trips: DataFrame, zones: DataFrame, zone_rows: int) ->
 
 
 def stream_hourly_county_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw trips into running trips per pickup county and hour."""
     store = TableStore.fresh(spark, "stream-demand")
     from citylake.plans.ingest import load_source
 
@@ -172,6 +173,7 @@ def run_failure_counts(runs: DataFrame) -> DataFrame:
 
 
 def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the load-run log into a running ranking of failed runs."""
     store = TableStore.fresh(spark, "stream-failures")
     counts = run_failure_counts(file_stream(spark, data_dir, "load_runs", LOAD_RUNS_SCHEMA))
     _run(counts, f"{store.root}/_streams/failures", _replace_result(store, "run_failures"), mode="complete")
