@@ -201,3 +201,44 @@ PRODUCTS_SQL = {
     "publish_data_products": PUBLISH_DATA_PRODUCTS_SQL,
     "refresh_stale_products": REFRESH_STALE_PRODUCTS_SQL,
 }
+
+
+REFRESH_AFTER_UPDATES_SQL = UPDATE_TABLES + """
+, merged_weather AS (
+    SELECT datetime, temp, rhum, prcp, snwd, wdir, wspd, cldc, coco, humidity FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY datetime
+            ORDER BY origin DESC, temp NULLS LAST, rhum NULLS LAST, prcp NULLS LAST, snwd NULLS LAST,
+                     wdir NULLS LAST, wspd NULLS LAST, cldc NULLS LAST, coco NULLS LAST, humidity NULLS LAST) AS rn
+        FROM (SELECT *, CAST(NULL AS INTEGER) AS humidity, 0 AS origin FROM clean_weather
+              UNION ALL SELECT *, 1 AS origin FROM new_weather))
+    WHERE rn = 1
+),
+merged_air AS (
+    SELECT county, datetime, measurement, aqi FROM (
+        SELECT *, row_number() OVER (PARTITION BY county, datetime
+                                     ORDER BY origin DESC, measurement NULLS LAST, aqi NULLS LAST) AS rn
+        FROM (SELECT *, CAST(NULL AS FLOAT) AS aqi, 0 AS origin FROM clean_air
+              UNION ALL SELECT *, 1 AS origin FROM new_air))
+    WHERE rn = 1
+),
+merged_air_hourly AS (
+    SELECT county, hour, measurement, aqi FROM (
+        SELECT county, date_trunc('hour', datetime) AS hour, measurement, aqi,
+               row_number() OVER (PARTITION BY county, date_trunc('hour', datetime)
+                                  ORDER BY datetime, measurement NULLS LAST, aqi NULLS LAST) AS rn
+        FROM merged_air)
+    WHERE rn = 1
+),
+merged_trips AS (SELECT * FROM clean_trips UNION ALL SELECT * FROM new_trips)
+SELECT t.pu_datetime, t.do_datetime, t.fare_amount, t.trip_distance,
+       pz.zone AS pu_zone, pz.county AS pu_county, dz.zone AS do_zone, dz.county AS do_county,
+       a.measurement, w.temp, w.rhum, w.prcp, w.snwd, w.wdir, w.wspd, w.cldc, w.coco, a.aqi, w.humidity
+FROM merged_trips t
+LEFT JOIN clean_zones pz ON pz.location_id = t.pu_location_id
+LEFT JOIN clean_zones dz ON dz.location_id = t.do_location_id
+LEFT JOIN merged_air_hourly a ON a.county = pz.county AND a.hour = date_trunc('hour', t.pu_datetime)
+LEFT JOIN merged_weather w ON w.datetime = date_trunc('hour', t.pu_datetime)
+"""
+
+UPDATES_SQL["refresh_after_updates"] = REFRESH_AFTER_UPDATES_SQL

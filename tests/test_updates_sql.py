@@ -17,6 +17,6 @@ def test_matches_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["apply_trip_updates", "apply_weather_updates", "upsert_air_quality_by_key",
-                                  "validate_update_batches"])
+                                  "validate_update_batches", "refresh_after_updates"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), SQL[name], odd_dir)
