@@ -122,3 +122,38 @@ class CleanPlatform:
             air_bound=self.air_bound,
             weather_bound=self.weather_bound,
         )
+
+
+class StoredPlatform(CleanPlatform):
+    """The same derived tables over clean tables already stored in a
+    :class:`~citylake.store.TableStore`, so repeated questions skip parsing
+    and deduplicating the raw files.  Stored row counts bound what is
+    broadcast."""
+
+    def __init__(self, store):
+        self.spark = store.spark
+        self.store = store
+
+    @property
+    def trips(self) -> DataFrame:
+        return self.store.read(TAXI_TRIPS.name)
+
+    @property
+    def zones(self) -> DataFrame:
+        return self.store.read(TAXI_ZONE_LOOKUP.name)
+
+    @property
+    def weather(self) -> DataFrame:
+        return self.store.read(WEATHER.name)
+
+    @property
+    def air(self) -> DataFrame:
+        return self.store.read(AIR_QUALITY.name)
+
+    @property
+    def _dimension_rows(self) -> dict:
+        return {
+            "zones": self.store.row_count(TAXI_ZONE_LOOKUP.name),
+            "weather": self.store.row_count(WEATHER.name),
+            "air": self.store.row_count(AIR_QUALITY.name),
+        }

@@ -79,3 +79,15 @@ def test_engine_settings_do_not_change_answers(spark, small_dir):
 def test_net_flow_sums_to_zero(spark, mid_dir):
     flow = jobs.county_trip_flow(spark, mid_dir)
     assert flow.agg(F.sum("net")).collect()[0][0] == 0
+
+
+def test_stored_platform_answers_like_the_raw_one(spark, small_dir, scratch_dir):
+    from citylake.plans.ingest import run_platform
+    from citylake.plans.platform import StoredPlatform
+
+    store = TableStore(spark, scratch_dir)
+    run_platform(spark, small_dir, store)
+    raw, stored = CleanPlatform(spark, small_dir), StoredPlatform(store)
+    assert _rows(A.zone_month_demand(stored.integrated())) == _rows(A.zone_month_demand(raw.integrated()))
+    assert _rows(A.weather_demand(stored.trips_with_county(), A.classify_weather_hours(stored.weather))) == _rows(
+        A.weather_demand(raw.trips_with_county(), A.classify_weather_hours(raw.weather)))
