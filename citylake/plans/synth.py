@@ -48,6 +48,13 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def share_of(rows: int, fraction: float) -> int:
+    """``fraction`` of ``rows`` rounded half up, in exact integer arithmetic
+    for fractions given in tenths of a percent."""
+    per_mille = int(round(fraction * 1000))
+    return (rows * per_mille + 500) // 1000
+
+
 def _numeric_stats(df: DataFrame, columns) -> dict:
     """Mean, sample stddev, min and max per column.  Sums are taken over
     fixed-point decimals, which add exactly in any order, so the draws they
@@ -94,7 +101,7 @@ def generate_trip_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
         F.avg(F.unix_micros(F.col("tpep_dropoff_datetime").cast("timestamp"))
               - F.unix_micros(F.col("tpep_pickup_datetime").cast("timestamp"))).alias("dur"),
     ).collect()[0]
-    n = int(round(fraction * summary["n"]))
+    n = share_of(summary["n"], fraction)
     stats = _numeric_stats(raw, TRIP_MEASURES)
     sizes = {r.column_name: r.distinct_count for r in profile_columns(raw.select(*TRIP_CATEGORIES)).collect()}
     pools = value_pools(raw, list(TRIP_CATEGORIES))
@@ -155,7 +162,7 @@ def generate_air_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
     minus 6 hours; ``aqi`` uniform in 0..499.  All columns text."""
     spark = raw.sparkSession
     summary = raw.agg(F.count(F.lit(1)).alias("n"), F.max(F.try_to_date("date_gmt")).alias("latest")).collect()[0]
-    n = int(round(fraction * summary["n"]))
+    n = share_of(summary["n"], fraction)
     latest = summary["latest"] or dt.date(1970, 1, 1)
     start = dt.datetime(latest.year, latest.month, latest.day)
     stats = _numeric_stats(raw, ("sample_measurement", "mdl"))

@@ -32,7 +32,7 @@ def test_trip_batch_shape_and_determinism(spark, small_dir):
     assert one.schema == raw.schema
     rows_one = sorted(map(repr, one.collect()))
     assert rows_one == sorted(map(repr, other.collect()))
-    assert len(rows_one) == round(0.1 * raw.count())
+    assert len(rows_one) == (raw.count() + 5) // 10  # a tenth, rounded half up
     stats = raw.agg(F.min("fare_amount"), F.max("fare_amount")).collect()[0]
     drawn = one.agg(F.min("fare_amount"), F.max("fare_amount")).collect()[0]
     assert stats[0] <= drawn[0] <= drawn[1] <= stats[1]
