@@ -142,14 +142,17 @@ def ingest_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean zone lookup (one row per zone id) and return it."""
     return _load_one(spark, data_dir, "zones", TAXI_ZONE_LOOKUP)
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean hourly weather (one row per hour) and return it."""
     return _load_one(spark, data_dir, "weather", WEATHER)
 
 
 def ingest_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean air readings (one per county and local time) and return them."""
     return _load_one(spark, data_dir, "air_quality", AIR_QUALITY)
 
 

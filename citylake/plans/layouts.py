@@ -47,12 +47,14 @@ def _store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
 
 
 def partition_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean trips partitioned by pickup date; return them read back."""
     store = _store(spark, data_dir, "by-date")
     trips_by_date_layout(store)
     return store.read(BY_DATE)
 
 
 def partition_trips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trips with a known pickup county, partitioned by it; return them."""
     store = _store(spark, data_dir, "by-county")
     trips_by_county_layout(store)
     return store.read(BY_COUNTY)

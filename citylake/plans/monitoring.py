@@ -11,14 +11,17 @@ DEFAULT_TABLE = "taxi_trips"
 
 
 def table_load_history(spark: SparkSession, data_dir: str, table_name: str = DEFAULT_TABLE) -> DataFrame:
+    """Versions of one table recorded by earlier load runs, newest first."""
     return M.table_load_history(RawTables(spark, data_dir).load_runs(), table_name)
 
 
 def tables_by_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables ranked by their number of runs with validation failures."""
     return M.tables_by_failures(RawTables(spark, data_dir).load_runs())
 
 
 def avg_run_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole-second length of finished runs per table, longest first."""
     return M.avg_run_seconds(RawTables(spark, data_dir).load_runs())
 
 

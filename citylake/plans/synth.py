@@ -194,6 +194,7 @@ def generate_air_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
 # Jobs of (spark, data_dir) ---------------------------------------------------
 
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw trips: value counts, moments and ranges."""
     return profile_columns(RawTables(spark, data_dir).trips())
 
 
