@@ -23,6 +23,7 @@ from citylake.sources.readers import RawTables
 from citylake.store import TableStore
 
 INTEGRATED = "integrated_taxi_trips"
+VALIDATION_REPORT = "validation_report"
 
 LOAD_SUMMARY_SCHEMA = T.StructType(
     [
@@ -106,12 +107,13 @@ def store_integrated(store: TableStore, integrated: DataFrame | None = None, row
 
 
 def run_platform(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[list[LoadResult], DataFrame]:
-    """Load the four sources, store the clean tables, then build and store
-    the integrated table.  Returns the load results and a summary with one
-    row per stored table."""
+    """Load the four sources, store the clean tables and their validation
+    reports, then build and store the integrated table.  Returns the load
+    results and a summary with one row per stored table."""
     raw = RawTables(spark, data_dir)
     readers = {"trips": raw.trips, "zones": raw.zones, "weather": raw.weather, "air_quality": raw.air_quality}
     results = [load_source(store, readers[key](), contract) for key, contract in SOURCES]
+    store.write(VALIDATION_REPORT, platform_reports(results).coalesce(1), mode="overwrite")
     clean_trips = results[0].rows_written
     integrated = store_integrated(store, rows_read=clean_trips)
     rows = [(r.table_name, r.raw_rows, r.rows_written, r.raw_rows - r.rows_written) for r in results]

@@ -131,3 +131,9 @@ def test_store_versions_list_every_write(spark, small_dir, platform):
     assert not platform.exists("taxi_trips")
     platform.write("taxi_trips", platform.spark.createDataFrame([(1,)], "x int"))
     assert platform.version("taxi_trips") == 3
+
+
+def test_platform_stores_validation_reports(spark, platform):
+    issues = {(r.table_name, r.column_name, r.issue) for r in platform.read("validation_report").collect()}
+    assert ("taxi_zone_lookup", "zone", "null_in_required") in issues
+    assert ("weather", "datetime", "null_in_required") in issues
