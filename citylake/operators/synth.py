@@ -185,7 +185,9 @@ def inject_duplicates(batch: DataFrame, original: DataFrame, fraction: float = 0
     return batch.unionByName(hash_sample(original, fraction, seed).select(*batch.columns))
 
 
-def hourly_sequence(spark: SparkSession, start: Column, n: int) -> DataFrame:
-    """``n`` consecutive hours from ``start`` (a one-row expression over an
-    aggregate), as ``id, hour``."""
-    return spark.range(n).select("id", (start + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour"))
+def hourly_sequence(spark: SparkSession, start, n: int) -> DataFrame:
+    """``n`` consecutive hours from ``start`` (a naive datetime, read as a
+    timestamp without zone), as ``id, hour``; built in parallel by
+    ``spark.range``."""
+    origin = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    return spark.range(n).select("id", F.timestamp_add("HOUR", F.col("id"), origin).alias("hour"))

@@ -19,6 +19,7 @@ from citylake.operators.synth import (
     clipped_normal,
     dense_index,
     draw_categoricals,
+    hourly_sequence,
     inject_duplicates as add_duplicates,
     profile_columns,
     uniform,
@@ -139,8 +140,7 @@ def generate_weather_batch(raw: DataFrame, seed: int = SEED, start: dt.datetime
     stats = _numeric_stats(raw, WEATHER_NORMALS)
     sizes = {r.column_name: r.distinct_count for r in profile_columns(raw.select(*WEATHER_CATEGORIES)).collect()}
     pools = value_pools(raw, list(WEATHER_CATEGORIES))
-    hour = F.timestamp_add("HOUR", F.col("id"), _ntz(start))
-    batch = spark.range(n).withColumn("_t", hour).select(
+    batch = hourly_sequence(spark, start, n).withColumnRenamed("hour", "_t").select(
         "id",
         F.year("_t").cast("string").alias("year"),
         F.month("_t").cast("string").alias("month"),
@@ -173,9 +173,9 @@ def generate_air_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
     numbered = dense_index(combos.withColumn("_all", F.lit(0)), ["_all"], list(AIR_SITE_COLUMNS)).select(
         F.col("idx").alias("_combo"), *AIR_SITE_COLUMNS
     )
-    gmt = F.timestamp_add("HOUR", F.col("id"), _ntz(start))
+    gmt = F.col("hour")
     local = F.timestamp_add("HOUR", F.lit(-6), gmt)
-    batch = spark.range(n).select(
+    batch = hourly_sequence(spark, start, n).select(
         "id",
         F.date_format(local, "yyyy-MM-dd").alias("date_local"),
         F.date_format(local, "HH:mm").alias("time_local"),
