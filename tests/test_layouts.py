@@ -25,3 +25,10 @@ def test_storage_stats(spark, small_dir):
     assert set(rows) == set(layouts.STORED_TABLES)
     assert all(r.num_files >= 1 and r.size_in_bytes > 0 for r in rows.values())
     assert rows["taxi_trips"].row_count == rows["integrated_taxi_trips"].row_count == rows["taxi_trips_by_date"].row_count
+
+
+def test_single_file_export_on_request(spark, small_dir):
+    df = layouts.export_weather_csv(spark, small_dir, num_files=1)
+    files = {r[0] for r in df.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert len(files) == 1
+    assert df.count() == layouts.export_weather_csv(spark, small_dir).count()
