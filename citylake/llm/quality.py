@@ -156,7 +156,7 @@ def _calibrate(score: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(theta[0] / spread), float(theta[1])
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame, per_class: int = 1500, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+def train_quality_model(documents: DataFrame, labels: DataFrame, per_class: int = 800, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
     """Fit on about ``per_class`` labelled documents of each class (the bound of
     the sample); their whole texts are read."""
     chosen = sampled_per_class(labels, key, label, per_class)
