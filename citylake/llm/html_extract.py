@@ -69,7 +69,7 @@ class Page:
             name = (tag[2] or tag[5] or "").lower()
             if not name:
                 continue
-            if name not in INLINE:
+            if name not in INLINE and name not in RAW:
                 close_block()
             elif name == "br":
                 words.append(" ")
