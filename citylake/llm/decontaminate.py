@@ -51,6 +51,7 @@ class ItemIndex:
 
     keys: list
     points: list[np.ndarray]
+    lengths: np.ndarray
     budget: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
@@ -71,7 +72,7 @@ def index_items(keys: list, texts: list[str], error_rate: float) -> ItemIndex:
     order = np.argsort(hashes, kind="stable")
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
-    return ItemIndex(keys, points, budget, hashes[order], item[order], at[order], seen)
+    return ItemIndex(keys, points, lengths, budget, hashes[order], item[order], at[order], seen)
 
 
 def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int, int]]:
@@ -87,19 +88,28 @@ def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int, int]]:
     n = np.searchsorted(index.hashes, hashes[where], "right") - lo
     where, lo, n = where[n > 0], lo[n > 0], n[n > 0]
     entry = np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    item, diagonal = index.item[entry], np.repeat(where, n) - index.at[entry]
+    lengths = index.lengths
+    least = lengths - Q + 1 - index.budget * Q
+    likely = (np.bincount(index.item[entry], minlength=len(lengths)) >= least)[index.item[entry]]
+    if not likely.any():
+        return []
+    at, entry = np.repeat(where, n)[likely], entry[likely]
+    item, diagonal = index.item[entry], at - index.at[entry]
     # Bands are twice as wide as they are far apart, and a match's diagonals
     # spread over at most one step: some band holds them all.
     step = 2 * index.budget[item] + 1
     band = np.floor_divide(diagonal, step)
-    width = len(points) + 2 * max(map(len, index.points)) + 4
-    code = np.concatenate([item * width + band + b + width // 2 for b in (0, 1)])
-    codes, shared = np.unique(code, return_counts=True)
+    longest = int(lengths.max())
+    width = len(points) + 2 * longest + 4
+    # Each place of the item counts once in a band, however often it is shared.
+    places = np.unique(((item * width + band + width // 2) * longest + index.at[entry])[:, None] + np.array([0, longest]))
+    codes, shared = np.unique(places // longest, return_counts=True)
     items = codes // width
-    lengths = np.array([len(p) for p in index.points])
-    keep = shared >= (lengths - Q + 1 - index.budget * Q)[items]
+    keep = shared >= least[items]
     best: dict[int, tuple[int, int, int]] = {}
     for code, i in zip(codes[keep], items[keep]):
+        if i in best and best[i][2] == 0:
+            continue
         k = int(index.budget[i])
         low = (int(code) - int(i) * width - width // 2 - 1) * (2 * k + 1)
         found = align(index.points[i], points, low - k, low + 2 * (2 * k + 1) + k, k)
