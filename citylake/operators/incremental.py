@@ -65,8 +65,12 @@ def insert_new_rows(target: DataFrame, batch: DataFrame, match_columns: list[str
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: list[str], order: list[str] | None = None) -> DataFrame:
     """One row per key: the batch's survivor where the batch has the key
     (by ``order``, smallest first, nulls last), else the target row.  The
-    result takes the union of both schemas; missing columns read null."""
+    result takes the union of both schemas: a column that only the target
+    has keeps its value, one that only the batch has reads null elsewhere."""
     batch_best = survivors(batch, key, order)
+    only_target = [c for c in target.columns if c not in batch.columns]
+    if only_target:
+        batch_best = batch_best.join(survivors(target.select(*key, *only_target), key, only_target), key, "left")
     kept = target.join(batch_best.select(*key), key, "left_anti")
     return batch_best.unionByName(kept, allowMissingColumns=True)
 

@@ -221,7 +221,3 @@ def ingest_frames(raw: DataFrame, contract: TableContract) -> IngestFrames:
     conformed = conform(raw, contract)
     passed = apply_rules(conformed, contract)
     return IngestFrames(conformed, passed, dedupe(passed, contract))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -106,6 +106,16 @@ def store_integrated(store: TableStore, integrated: DataFrame | None = None, row
     return store.write(INTEGRATED, integrated, mode="overwrite", rows_read=rows_read)
 
 
+def load_tables(spark: SparkSession, data_dir: str, store: TableStore, *keys: str) -> TableStore:
+    """Store the named clean tables (``trips``, ``zones``, ``weather``,
+    ``air_quality``) that ``store`` doesn't hold yet, and no others."""
+    raw = RawTables(spark, data_dir)
+    for key, contract in SOURCES:
+        if key in keys and not store.exists(contract.name):
+            load_source(store, getattr(raw, key)(), contract)
+    return store
+
+
 def run_platform(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[list[LoadResult], DataFrame]:
     """Load the four sources, store the clean tables and their validation
     reports, then build and store the integrated table.  Returns the load

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citylake.contracts import TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER
 from citylake.operators import enrich
-from citylake.plans.ingest import INTEGRATED, run_platform
+from citylake.plans.ingest import INTEGRATED, load_tables, run_platform
 from citylake.sources.readers import RawTables
 from citylake.sources.sinks import export_csv, export_parquet, read_csv_export, storage_stats
 from citylake.store import TableStore
@@ -40,29 +40,23 @@ def trips_by_county_layout(store: TableStore) -> None:
     store.write(BY_COUNTY, clustered(trips, "pu_county", store.spark), partition_by="pu_county")
 
 
-def _store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
-    store = TableStore.fresh(spark, label)
-    run_platform(spark, data_dir, store)
-    return store
-
-
 def partition_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips partitioned by pickup date; return them read back."""
-    store = _store(spark, data_dir, "by-date")
+    store = load_tables(spark, data_dir, TableStore.fresh(spark, "by-date"), "trips")
     trips_by_date_layout(store)
     return store.read(BY_DATE)
 
 
 def partition_trips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trips with a known pickup county, partitioned by it; return them."""
-    store = _store(spark, data_dir, "by-county")
+    store = load_tables(spark, data_dir, TableStore.fresh(spark, "by-county"), "trips", "zones")
     trips_by_county_layout(store)
     return store.read(BY_COUNTY)
 
 
 def export_weather_csv(spark: SparkSession, data_dir: str, num_files: int | None = None) -> DataFrame:
     """Export the clean weather table as text with a header; read it back."""
-    store = _store(spark, data_dir, "weather-csv")
+    store = load_tables(spark, data_dir, TableStore.fresh(spark, "weather-csv"), "weather")
     path = f"{store.root}/exports/weather_csv"
     weather = store.read(WEATHER.name)
     export_csv(weather, path, num_files)
@@ -81,10 +75,11 @@ STORED_TABLES = ("taxi_trips", "taxi_zone_lookup", "weather", "air_quality", INT
 
 def table_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of each stored table and trip layout."""
-    store = _store(spark, data_dir, "storage")
+    store = TableStore.fresh(spark, "storage")
+    run_platform(spark, data_dir, store)
     trips_by_date_layout(store)
     trips_by_county_layout(store)
-    parts = [storage_stats(store.read(n)).select(F.lit(n).alias("table_name"), "*") for n in STORED_TABLES]
+    parts = [storage_stats(*map(spark.read.parquet, store.paths(n))).select(F.lit(n).alias("table_name"), "*") for n in STORED_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

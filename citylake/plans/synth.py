@@ -152,7 +152,7 @@ def generate_weather_batch(raw: DataFrame, seed: int = SEED, start: dt.datetime
     batch = batch.withColumn("snwd", F.lit("0"))
     batch = draw_categoricals(batch, pools, sizes, seed, {})
     humidity = F.least(F.lit(100), F.greatest(F.lit(20), lenient_int("rhum")))
-    batch = batch.withColumn("humidity", humidity.cast("string"))
+    batch = batch.withColumn("humidity", F.when(lenient_int("rhum").isNotNull(), humidity).cast("string"))
     return batch.select(*RAW_WEATHER_COLUMNS, "humidity")
 
 
@@ -239,5 +239,3 @@ def generate_air_quality_update_batch(spark: SparkSession, data_dir: str) -> Dat
 AIR_SITE_COMBINATIONS_SQL = "SELECT DISTINCT " + ", ".join(AIR_SITE_COLUMNS) + " FROM air_quality_hourly"
 
 SYNTH_SQL = {"air_site_combinations": AIR_SITE_COMBINATIONS_SQL}
-
-WEATHER_CONTRACT = WEATHER

@@ -35,7 +35,7 @@ from citylake.operators.incremental import (
     upsert_by_key,
 )
 from citylake.operators.quality import apply_rules, check_counts, keep_predicate, survivors
-from citylake.plans.ingest import INTEGRATED, run_platform
+from citylake.plans.ingest import INTEGRATED, load_tables, run_platform
 from citylake.sources.readers import RawTables
 from citylake.store import TableStore, utc_now
 
@@ -160,7 +160,8 @@ def apply_update(
     valid = observed.filter(keep)
     match = [c for c in base_contract.column_names]
     new_rows = insert_new_rows(store.read(name), valid, match, time_key(base_contract))
-    result = store.write(name, new_rows, mode="append", skip_empty=True, loaded_at=clock)
+    adds_columns = not set(batch.columns) <= set(store.read(name).columns)
+    result = store.write(name, new_rows, mode="append", skip_empty=not adds_columns, loaded_at=clock)
     metrics = counted.get
     schema_version = current_schema_version(store, name, clock)
     run = MergeRun(name, metrics["processed"], result.rows_written, metrics["failures"], schema_version,
@@ -179,8 +180,9 @@ def upsert_update(
 ) -> MergeRun:
     """Merge a batch by primary key: the batch's survivor per key (the ingest
     survivor rule, new columns compared last) replaces the target row with
-    that key or is inserted; other target rows stay.  The table is rewritten
-    as a new version."""
+    that key or is inserted; other target rows stay, and so do the values of
+    columns that the batch lacks.  The table is rewritten as a new version,
+    unless the batch changes nothing: then nothing is written or logged."""
     start = utc_now()
     name = base_contract.name
     key = list(base_contract.primary_key)
@@ -197,9 +199,13 @@ def upsert_update(
     counts = best.join(target.select(*key).dropDuplicates().withColumn("_hit", F.lit(1)), key, "left").agg(
         F.count(F.lit(1)).alias("touched"), F.count("_hit").alias("updated")
     ).collect()[0]
-    merged = upsert_by_key(target, valid, key, order).select(*batch.columns)
-    store.write(name, merged, mode="overwrite", loaded_at=clock)
     metrics = counted.get
+    known = [c for c in batch.columns if c in target.columns]
+    if known == batch.columns and insert_new_rows(target, best, known).isEmpty():
+        version = store.version(name)
+        return MergeRun(name, metrics["processed"], 0, metrics["failures"], current_schema_version(store, name, clock), version, updated=0)
+    merged = upsert_by_key(target, valid, key, order)
+    store.write(name, merged, mode="overwrite", loaded_at=clock)
     schema_version = current_schema_version(store, name, clock)
     inserted = counts["touched"] - counts["updated"]
     run = MergeRun(name, metrics["processed"], inserted, metrics["failures"], schema_version,
@@ -258,16 +264,15 @@ def merged_integrated(store: TableStore) -> DataFrame:
     weather = store.read(WEATHER.name, with_load_version=True)
     weather = latest_origin_survivors(weather, ["datetime"], [c for c in weather.columns if c not in ("datetime", "_load_version")])
     air = store.read(AIR_QUALITY.name, with_load_version=True)
+    if "aqi" not in air.columns:
+        air = air.withColumn("aqi", F.lit(None).cast("float"))
     air = latest_origin_survivors(air, ["county", "datetime"], ["measurement", "aqi"])
     hourly = air.select("county", hour_floor("datetime").alias("hour"), "datetime", "measurement", "aqi")
     air_hourly = survivors(hourly, ["county", "hour"], ["datetime", "measurement", "aqi"]).select(
         "county", "hour", "measurement", "aqi"
     )
-    for col_name in ("humidity",):
-        if col_name not in weather.columns:
-            weather = weather.withColumn(col_name, F.lit(None).cast("int"))
-    if "aqi" not in air_hourly.columns:
-        air_hourly = air_hourly.withColumn("aqi", F.lit(None).cast("float"))
+    if "humidity" not in weather.columns:
+        weather = weather.withColumn("humidity", F.lit(None).cast("int"))
     from citylake.plans.ingest import build_integrated
 
     return build_integrated(
@@ -277,22 +282,21 @@ def merged_integrated(store: TableStore) -> DataFrame:
 
 # Jobs of (spark, data_dir) ------------------------------------------------
 
-def _platform_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
-    store = TableStore.fresh(spark, label)
-    run_platform(spark, data_dir, store)
-    return store
+def _store(spark: SparkSession, data_dir: str, label: str, *tables: str) -> TableStore:
+    """A new store with the clean tables that a job reads."""
+    return load_tables(spark, data_dir, TableStore.fresh(spark, label), *tables)
 
 
 def apply_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trip table after merging the trip update batch."""
-    store = _platform_store(spark, data_dir, "trip-updates")
+    store = _store(spark, data_dir, "trip-updates", "trips")
     apply_update(store, RawTables(spark, data_dir).trip_updates(), TAXI_TRIPS_UPDATE, TAXI_TRIPS)
     return store.read(TAXI_TRIPS.name)
 
 
 def apply_weather_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean weather table after merging the batch that adds humidity."""
-    store = _platform_store(spark, data_dir, "weather-updates")
+    store = _store(spark, data_dir, "weather-updates", "weather")
     register_schema_version(store, WEATHER.name)
     apply_update(store, RawTables(spark, data_dir).weather_updates(), WEATHER_UPDATE, WEATHER)
     return store.read(WEATHER.name)
@@ -300,7 +304,7 @@ def apply_weather_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_air_quality_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean air table after merging the batch that adds aqi."""
-    store = _platform_store(spark, data_dir, "air-updates")
+    store = _store(spark, data_dir, "air-updates", "air_quality")
     register_schema_version(store, AIR_QUALITY.name)
     apply_update(store, RawTables(spark, data_dir).air_quality_updates(), AIR_QUALITY_UPDATE, AIR_QUALITY)
     return store.read(AIR_QUALITY.name)
@@ -308,27 +312,27 @@ def apply_air_quality_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_all_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's monitor rows, one per table that received rows."""
-    store = _platform_store(spark, data_dir, "all-updates")
+    store = _store(spark, data_dir, "all-updates", "trips", "weather", "air_quality")
     return runs_frame(spark, run_all_updates(spark, data_dir, store))
 
 
 def upsert_weather_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table after replacing or inserting batch hours by key."""
-    store = _platform_store(spark, data_dir, "weather-upsert")
+    store = _store(spark, data_dir, "weather-upsert", "weather")
     upsert_update(store, RawTables(spark, data_dir).weather_updates(), WEATHER_UPDATE, WEATHER)
     return store.read(WEATHER.name)
 
 
 def upsert_air_quality_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air table after replacing or inserting batch readings by key."""
-    store = _platform_store(spark, data_dir, "air-upsert")
+    store = _store(spark, data_dir, "air-upsert", "air_quality")
     upsert_update(store, RawTables(spark, data_dir).air_quality_updates(), AIR_QUALITY_UPDATE, AIR_QUALITY)
     return store.read(AIR_QUALITY.name)
 
 
 def schema_version_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry entries after the platform build and after all updates."""
-    store = _platform_store(spark, data_dir, "registry")
+    store = _store(spark, data_dir, "registry", "trips", "weather", "air_quality")
     for base in (TAXI_TRIPS, WEATHER, AIR_QUALITY):
         register_schema_version(store, base.name)
     run_all_updates(spark, data_dir, store)
@@ -354,7 +358,8 @@ def refresh_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     humidity, then refresh the stale products; returns the rebuilt table."""
     from citylake.plans.products import refresh_products
 
-    store = _platform_store(spark, data_dir, "refresh-after-updates")
+    store = TableStore.fresh(spark, "refresh-after-updates")
+    run_platform(spark, data_dir, store)
     clock = utc_now()
     from citylake.plans.products import publish_products
 

@@ -37,6 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run the session in UTC.  Raw times are wall-clock times without a zone;
+    any zone with clock changes would move those in the missing hour."""
+    if _conf(spark, "spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{shared_root(spark)}/citylake-{label}-{uuid.uuid4().hex[:12]}"
@@ -50,6 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def file_signature(spark: SparkSession, path: str) -> tuple:
     """(path, total bytes, latest modification time) of a file or folder,
     from the file system's listing; changes whenever its contents change."""

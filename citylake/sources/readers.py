@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from citylake.session import use_utc
+
 _TS = T.TimestampNTZType()
 
 RAW_TRIP_SCHEMA = T.StructType(
@@ -143,6 +145,7 @@ class RawTables:
     reads as null instead of changing the plan."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
 

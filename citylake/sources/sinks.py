@@ -5,23 +5,32 @@ squeezing a large table into one file puts it through one task."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Options under which text survives a round trip through comma-separated files.
+EXACT_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _sized(df: DataFrame, num_files: int | None) -> DataFrame:
     return df.coalesce(num_files) if num_files else df
 
 
 def export_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write comma-separated text with a header line, replacing ``path``;
-    nulls become empty fields."""
-    _sized(df, num_files).write.mode("overwrite").option("header", True).csv(path)
+    nulls become empty fields and empty text a pair of quotes.  Blanks, quotes
+    and line breaks inside values are kept."""
+    _sized(df, num_files).write.mode("overwrite").options(header=True, emptyValue='""', **EXACT_TEXT).csv(path)
 
 
 def read_csv_export(spark, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read such an export back.  The null marker is a character that no field
+    consists of, so that only fields without quotes read null."""
+    return spark.read.options(header=True, multiLine=True, nullValue="\x01", **EXACT_TEXT).schema(schema).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -29,20 +38,12 @@ def export_parquet(df: DataFrame, path: str, num_files: int | None = None) -> No
     _sized(df, num_files).write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write Parquet partitioned by ``column``, replacing ``path``.  Rows are
-    sorted by the partition value inside each task, so a task keeps one file
-    open at a time instead of one per value; no shuffle is added, so a hot
-    value is still spread over all tasks."""
-    df.sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
-
-
-def storage_stats(df: DataFrame) -> DataFrame:
-    """Rows, data files and bytes of a file-based DataFrame, from the hidden
-    file metadata column: one pass, grouped by file, then summed."""
-    per_file = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).groupBy(
-        "f"
-    ).agg(F.count(F.lit(1)).alias("rows"), F.first("s").alias("bytes"))
+def storage_stats(*parts: DataFrame) -> DataFrame:
+    """Rows, data files and bytes of a table stored as one or more file-based
+    DataFrames, from the hidden file metadata column: one pass, grouped by
+    file, then summed."""
+    files = [p.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")) for p in parts]
+    per_file = reduce(DataFrame.unionByName, files).groupBy("f").agg(F.count(F.lit(1)).alias("rows"), F.first("s").alias("bytes"))
     return per_file.agg(
         F.sum("rows").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("num_files"),

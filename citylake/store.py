@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citylake.session import new_run_root, path_exists
+from citylake.session import new_run_root, path_exists, use_utc
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -59,6 +59,7 @@ class TableStore:
     """Versioned Parquet tables under ``root`` with a load-history log."""
 
     def __init__(self, spark: SparkSession, root: str):
+        use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list | None = None
@@ -117,8 +118,8 @@ class TableStore:
         h = [r for r in self.table_history(name) if r.operation in ("overwrite", "append")]
         return h[-1] if h else None
 
-    def _segments(self, name: str) -> list:
-        h = self.table_history(name)
+    def _segments(self, name: str, as_of: int | None = None) -> list:
+        h = [r for r in self.table_history(name) if as_of is None or r.table_version <= as_of]
         segs: list = []
         for r in h:
             if r.operation == "overwrite":
@@ -194,12 +195,12 @@ class TableStore:
         )
 
     # Reads -----------------------------------------------------------------
-    def read(self, name: str, with_load_version: bool = False) -> DataFrame:
+    def read(self, name: str, with_load_version: bool = False, as_of: int | None = None) -> DataFrame:
         """The table's rows: its last overwrite plus later appends, unioned by
         column name so appended columns read null on older rows.  With
         ``with_load_version`` each row carries ``_load_version``, the write
-        it came from."""
-        segs = self._segments(name)
+        it came from; ``as_of`` reads the table as that version left it."""
+        segs = self._segments(name, as_of)
         if not segs:
             raise ValueError(f"table {name!r} does not exist in {self.root}")
         parts = []

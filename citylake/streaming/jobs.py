@@ -14,25 +14,48 @@ from pyspark.sql import functions as F
 
 from citylake.contracts import TAXI_TRIPS, TAXI_TRIPS_UPDATE, TAXI_ZONE_LOOKUP
 from citylake.operators.conform import conform
-from citylake.operators.enrich import bounded_broadcast, zone_roles
+from citylake.operators.enrich import as_role, bounded_broadcast
 from citylake.operators.incremental import insert_new_rows, split_by_batch_days
 from citylake.operators.monitoring import RUN_KEY
 from citylake.operators.quality import apply_rules, dedupe, keep_predicate
-from citylake.plans.ingest import run_platform
+from citylake.plans.ingest import load_tables
 from citylake.plans.updates import MergeRun, _log_run
-from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA, RawTables
+from citylake.session import is_folder
+from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA
 from citylake.store import TableStore, utc_now
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one source in ``data_dir`` (declared
-    schema, a few files per micro-batch)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(data_dir)
-    )
+    """Stream the Parquet files of one source (declared schema, a few files
+    per micro-batch): one file, or a folder in which further files arrive
+    under any name."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{data_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+
+
+STREAM_STARTS = "stream_starts"
+
+
+def _tag(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch by its stream's progress folder and its number, so
+    that streams into one table don't take each other's batches for theirs."""
+    return f"{checkpoint}#{batch_id}"
+
+
+def _start_version(store: TableStore, table: str, checkpoint: str) -> int:
+    """The version that ``table`` had when the stream first started, which is
+    stored then and read at every restart."""
+    if store.exists(STREAM_STARTS):
+        known = store.read(STREAM_STARTS).where((F.col("stream") == checkpoint) & (F.col("table_name") == table)).collect()
+        if known:
+            return known[0]["version"]
+    version = store.version(table)
+    row = store.spark.createDataFrame([(checkpoint, table, version)], "stream string, table_name string, version long")
+    store.write(STREAM_STARTS, row.coalesce(1), mode="append", known_rows=1)
+    return version
 
 
 def _committed(store: TableStore, table: str, tag: str) -> bool:
@@ -62,7 +85,7 @@ def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
     name = TAXI_TRIPS.name
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-batch:{batch_id}"
+        tag = _tag(checkpoint, batch_id)
         if _committed(store, name, tag):
             return
         valid = apply_rules(conform(batch, TAXI_TRIPS), TAXI_TRIPS)
@@ -86,11 +109,11 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
     stood before the stream began equals (nulls equal); log a monitor row
     per micro-batch that inserted rows."""
     name = TAXI_TRIPS.name
-    before = store.read(name)
+    before = store.read(name, as_of=_start_version(store, name, checkpoint))
     contract = TAXI_TRIPS_UPDATE.inherit_from(TAXI_TRIPS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-batch:{batch_id}"
+        tag = _tag(checkpoint, batch_id)
         if _committed(store, name, tag):
             return
         start = utc_now()
@@ -108,9 +131,9 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
     _run(stream, checkpoint, handle)
 
 
-def _replace_result(store: TableStore, name: str):
+def _replace_result(store: TableStore, name: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-batch:{batch_id}"
+        tag = _tag(checkpoint, batch_id)
         if not _committed(store, name, tag):
             store.write(name, batch, mode="overwrite", tag=tag)
 
@@ -128,8 +151,7 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip update files into the clean trip table; return it."""
-    store = TableStore.fresh(spark, "stream-merge")
-    run_platform(spark, data_dir, store)
+    store = load_tables(spark, data_dir, TableStore.fresh(spark, "stream-merge"), "trips")
     merge_trip_stream(store, file_stream(spark, data_dir, "trip_updates", RAW_TRIP_SCHEMA), f"{store.root}/_streams/merge")
     return store.read(TAXI_TRIPS.name)
 
@@ -140,8 +162,8 @@ def hourly_county_counts(trips: DataFrame, zones: DataFrame, zone_rows: int) ->
     in their own hour however late they come."""
     valid = apply_rules(conform(trips, TAXI_TRIPS), TAXI_TRIPS)
     unique = valid.dropDuplicates(list(TAXI_TRIPS.primary_key))
-    pu, _ = zone_roles(zones)
-    counted = unique.join(bounded_broadcast(pu.select("pu_location_id", "pu_county"), zone_rows), "pu_location_id", "left")
+    counties = as_role(zones, "pu", ("location_id", "county"))
+    counted = unique.join(bounded_broadcast(counties, zone_rows), "pu_location_id", "left")
     windows = counted.groupBy("pu_county", F.window("pu_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -152,16 +174,14 @@ def hourly_county_counts(trips: DataFrame, zones: DataFrame, zone_rows: int) ->
 
 def stream_hourly_county_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw trips into running trips per pickup county and hour."""
-    store = TableStore.fresh(spark, "stream-demand")
-    from citylake.plans.ingest import load_source
-
-    load_source(store, RawTables(spark, data_dir).zones(), TAXI_ZONE_LOOKUP)
+    store = load_tables(spark, data_dir, TableStore.fresh(spark, "stream-demand"), "zones")
     counts = hourly_county_counts(
         file_stream(spark, data_dir, "trip_records", RAW_TRIP_SCHEMA),
         store.read(TAXI_ZONE_LOOKUP.name),
         store.row_count(TAXI_ZONE_LOOKUP.name),
     )
-    _run(counts, f"{store.root}/_streams/demand", _replace_result(store, "hourly_county_demand"), mode="complete")
+    progress = f"{store.root}/_streams/demand"
+    _run(counts, progress, _replace_result(store, "hourly_county_demand", progress), mode="complete")
     return store.read("hourly_county_demand")
 
 
@@ -176,5 +196,6 @@ def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the load-run log into a running ranking of failed runs."""
     store = TableStore.fresh(spark, "stream-failures")
     counts = run_failure_counts(file_stream(spark, data_dir, "load_runs", LOAD_RUNS_SCHEMA))
-    _run(counts, f"{store.root}/_streams/failures", _replace_result(store, "run_failures"), mode="complete")
+    progress = f"{store.root}/_streams/failures"
+    _run(counts, progress, _replace_result(store, "run_failures", progress), mode="complete")
     return store.read("run_failures")
