@@ -15,6 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.llm.tables import stored
+
+BROADCAST_HOSTS = 200_000
+SALTS = 32
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video head title textarea select button datalist".split())
 #: Elements that hold what stands around an article.
@@ -166,6 +170,17 @@ def _map_pages(pages: DataFrame, columns: list[str], kind: str, result) -> DataF
     return pages.mapInArrow(run, f"{kept}, {kind} string")
 
 
+def _with_paths(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each page with its host's path. Up to ``BROADCAST_HOSTS`` hosts, counted
+    first, are broadcast, so pages stay where they are; more are joined with
+    every host's pages dealt over ``SALTS`` tasks."""
+    if winners.count() <= BROADCAST_HOSTS:
+        return rows.join(F.broadcast(winners), "host", "left")
+    salted = winners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    return dealt.join(salted, ["host", "salt"], "left")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every page of ``pages`` (page_id, url, html).
 
@@ -180,5 +195,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = _map_pages(rows.select("host", "html"), ["html"], "path", lambda r: Page(r["html"]).best_path())
     counted = votes.where("path != ''").groupBy("host", "path").agg(F.count("*").alias("n"))
     winners = counted.groupBy("host").agg(F.min(F.struct((-F.col("n")).alias("n"), "path"))["path"].alias("path"))
-    ready = rows.join(winners, "host", "left").select("page_id", "url", "path", "html")
+    ready = _with_paths(rows, stored(winners, "host-paths")).select("page_id", "url", "path", "html")
     return _map_pages(ready, ["path", "html"], "text", lambda r: Page(r["html"]).text(r["path"]))
