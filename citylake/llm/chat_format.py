@@ -109,7 +109,7 @@ def render(given: str, texts: list[str], start: str = START, end: str | None = N
     return {
         "n_turns": len(out), "n_merged": merged, "n_relabelled": relabelled, "n_inserted": inserted + len(added), "cost": cost,
         "text": "".join(f"<|im_start|>{ROLES[r]}\n{text}<|im_end|>\n" for r, text in out),
-    }
+    }
 
 
 def format_chats(turns: DataFrame, part_turns: int = 256) -> DataFrame:

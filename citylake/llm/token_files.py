@@ -88,7 +88,7 @@ def write_token_files(documents: DataFrame, definition: str, path: str, key: str
             "part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32()), "n_ids": pa.array([len(ids)], pa.int64()),
             "keys": pa.array([[k.as_py() for k in keys]], pa.list_(keys[0].type)), "sizes": pa.array([sizes], pa.list_(pa.int64())),
             "id_table": pa.array([table], pa.binary()), "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary()),
-        })
+        })
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
