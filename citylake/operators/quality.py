@@ -141,6 +141,17 @@ def duplicate_keys(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame
     return df.groupBy(*key).count().filter(F.col("count") > 1)
 
 
+def mistyped_columns(filed: T.StructType, declared: dict[str, T.DataType], contract: TableContract) -> list[str]:
+    """Contract columns whose source is filed in another type than declared."""
+    types = {f.name: f.dataType for f in filed}
+    wrong = []
+    for spec in contract.sourced_columns:
+        parts = spec.source if isinstance(spec.source, (list, tuple)) else [spec.source]
+        if any(p in types and types[p] != declared.get(p) for p in parts):
+            wrong.append(spec.name)
+    return wrong
+
+
 def validation_report(df: DataFrame, contract: TableContract, table_name: str | None = None) -> DataFrame:
     """Issues of a conformed table: ``empty``, ``missing_column``,
     ``type_mismatch`` and ``null_in_required``, one row per issue.

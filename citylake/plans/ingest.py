@@ -10,6 +10,7 @@ table and a rerun gives the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from citylake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER, TableContract
 from citylake.operators import enrich
 from citylake.operators.conform import conform
-from citylake.operators.quality import apply_rules, dedupe, validation_report
+from citylake.operators.quality import REPORT_SCHEMA, apply_rules, dedupe, mistyped_columns, validation_report
 from citylake.sources.readers import RawTables
 from citylake.store import TableStore
 
@@ -183,15 +184,15 @@ def build_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issues of each conformed source before cleaning."""
+    """Issues of each source before cleaning: empty tables, columns that the
+    files lack or hold in another type, and nulls in required columns."""
     raw = RawTables(spark, data_dir)
-    frames = [
-        validation_report(conform(raw.trips(), TAXI_TRIPS), TAXI_TRIPS),
-        validation_report(conform(raw.zones(), TAXI_ZONE_LOOKUP), TAXI_ZONE_LOOKUP),
-        validation_report(conform(raw.weather(), WEATHER), WEATHER),
-        validation_report(conform(raw.air_quality(), AIR_QUALITY), AIR_QUALITY),
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    reports = []
+    for key, contract in SOURCES:
+        filed = raw.as_filed(key)
+        declared = {f.name: f.dataType for f in getattr(raw, key)().schema}
+        reports.append(validation_report(conform(filed, contract), contract))
+        wrong = [(contract.name, c, "type_mismatch", None) for c in mistyped_columns(filed.schema, declared, contract)]
+        if wrong:
+            reports.append(spark.createDataFrame(wrong, REPORT_SCHEMA))
+    return reduce(DataFrame.unionByName, reports)

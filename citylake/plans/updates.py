@@ -204,7 +204,8 @@ def upsert_update(
     if known == batch.columns and insert_new_rows(target, best, known).isEmpty():
         version = store.version(name)
         return MergeRun(name, metrics["processed"], 0, metrics["failures"], current_schema_version(store, name, clock), version, updated=0)
-    merged = upsert_by_key(target, valid, key, order)
+    kept = [c for c in target.columns if c not in batch.columns]
+    merged = upsert_by_key(target, valid, key, order).select(*batch.columns, *kept)
     store.write(name, merged, mode="overwrite", loaded_at=clock)
     schema_version = current_schema_version(store, name, clock)
     inserted = counts["touched"] - counts["updated"]

@@ -155,6 +155,12 @@ class RawTables:
     def _read(self, name: str, schema: T.StructType | None) -> DataFrame:
         return read_source(self.spark, self.path(name), schema)
 
+    def as_filed(self, key: str) -> DataFrame:
+        """A source (``trips``, ``zones``, ``weather`` or ``air_quality``) with the
+        columns and types that its files have, for checking them."""
+        names = {"trips": "trip_records", "zones": "zone_lookup", "weather": "weather_hourly", "air_quality": "air_quality_hourly"}
+        return self._read(names[key], None)
+
     def trips(self) -> DataFrame:
         return self._read("trip_records", RAW_TRIP_SCHEMA)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from citylake.contracts import AIR_QUALITY, AIR_QUALITY_UPDATE, TAXI_TRIPS, WEATHER, WEATHER_UPDATE
-from citylake.plans.ingest import load_tables
+from citylake.plans.ingest import contract_validation_report, load_tables
 from citylake.plans.updates import apply_update, upsert_update
 from citylake.sources.readers import RAW_TRIP_SCHEMA, RawTables
 from citylake.sources.sinks import export_csv, read_csv_export, storage_stats
@@ -67,3 +67,14 @@ def test_wall_clock_times_stay_in_another_zone(spark, small_dir):
         assert night.first()[0] == "02:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_missing_and_mistyped_columns_are_reported(spark, small_dir, scratch_dir):
+    for name in ("trip_records", "zone_lookup", "weather_hourly", "air_quality_hourly"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet").limit(50)
+        if name == "weather_hourly":
+            table = table.drop("temp").withColumn("prcp", F.col("prcp").cast("double"))
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    issues = {(r.table_name, r.column_name, r.issue) for r in contract_validation_report(spark, scratch_dir).collect()}
+    schema = {i for i in issues if i[2] in ("missing_column", "type_mismatch")}
+    assert schema == {(WEATHER.name, "temp", "missing_column"), (WEATHER.name, "prcp", "type_mismatch")}
