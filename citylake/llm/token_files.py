@@ -9,6 +9,7 @@ byte up in a table, so that numpy decodes a block without a loop.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from citylake.llm.bpe import load_codec, packed
+from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 20
 END_ID = 0
@@ -51,6 +51,14 @@ def decode_block(table: bytes, control: bytes, data: bytes, n: int) -> np.ndarra
     return np.frombuffer(table, "<u4")[rank]
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON definition, for whole texts of any length."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def write_token_files(documents: DataFrame, definition: str, path: str, key: str = "doc_id", text: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Encode whole texts and write their ids under ``path`` in ascending key
     order, each document closed by id 0.
@@ -64,21 +72,22 @@ def write_token_files(documents: DataFrame, definition: str, path: str, key: str
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, part = load_codec(shared.value), TaskContext.get().partitionId()
+        tokenizer, part = load_tokenizer(shared.value), TaskContext.get().partitionId()
         keys: list = []
         sizes: list[int] = []
-        ids = packed([])
+        ids = array("I")
         number = 0
         for batch in batches:
             for k, text in zip(batch.column(0), batch.column(1)):
-                own = codec.encode(text.as_py() or "")
+                # The batch call is the one that leaves out character offsets.
+                own = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0].ids
                 own.append(END_ID)
                 ids.extend(own)
                 keys.append(k)
                 sizes.append(len(own))
                 if len(ids) >= block_ids:
                     yield block(part, number, keys, sizes, ids)
-                    keys, sizes, ids, number = [], [], packed([]), number + 1
+                    keys, sizes, ids, number = [], [], array("I"), number + 1
         if keys:
             yield block(part, number, keys, sizes, ids)
 
