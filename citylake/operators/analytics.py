@@ -101,8 +101,8 @@ def classify_weather_hours(weather: DataFrame) -> DataFrame:
     return weather.select("datetime", classify_weather().alias("weather_cond"))
 
 
-def weather_demand(trips_with_county: DataFrame, weather_conditions: DataFrame) -> DataFrame:
-    """Average trips per active hour by county and weather condition.
+def weather_totals(trips_with_county: DataFrame, weather_conditions: DataFrame) -> DataFrame:
+    """Active hours and trips (``total``) by county and weather condition.
 
     Trips are counted per (county, hour) first, so only those small groups
     meet the weather; hours without weather drop out in the inner join.
@@ -112,10 +112,14 @@ def weather_demand(trips_with_county: DataFrame, weather_conditions: DataFrame)
     ).agg(F.count(F.lit(1)).alias("trips"))
     cond = weather_conditions.select(F.col("datetime").alias("hour"), "weather_cond")
     joined = hourly.join(cond, "hour", "inner")
-    per = joined.groupBy("county", "weather_cond").agg(
+    return joined.groupBy("county", "weather_cond").agg(
         F.count(F.lit(1)).alias("weather_hours"), F.sum("trips").alias("total")
     )
-    return per.select(
+
+
+def weather_demand(trips_with_county: DataFrame, weather_conditions: DataFrame) -> DataFrame:
+    """Average trips per active hour by county and weather condition."""
+    return weather_totals(trips_with_county, weather_conditions).select(
         "county",
         "weather_cond",
         F.col("weather_hours").cast("bigint"),
@@ -123,6 +127,29 @@ def weather_demand(trips_with_county: DataFrame, weather_conditions: DataFrame)
     ).orderBy("county", "trips_per_hour")
 
 
+def hourly_series(trips_with_county: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
+    """Trips of every county in every covered hour, hours without trips
+    included, with the county's trips 24 and 168 hours earlier (null if that
+    hour isn't covered).  An hour is covered by a weather row or by any trip.
+
+    Trips are counted first; the counties, gathered into one array (a lookup's
+    distinct names), then spread over the hours."""
+    counted = trips_with_county.groupBy("pu_county", hour_floor("pu_datetime").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    names = [r[0] for r in zones.select("county").where("county is not null").distinct().collect()]
+    hours = counted.select("pickup_hour").union(weather.select(hour_floor("datetime"))).distinct()
+    every = hours.select(F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("pu_county"), "pickup_hour")
+    number = F.floor(F.unix_timestamp("pickup_hour") / 3600)
+    span = Window.partitionBy("pu_county").orderBy(number)
+    trips = F.coalesce("n", F.lit(0))
+    return every.join(counted, ["pu_county", "pickup_hour"], "left").select(
+        "pu_county", "pickup_hour", trips.alias("trips"),
+        *(F.sum(trips).over(span.rangeBetween(-back, -back)).alias(name)
+          for back, name in ((24, "trips_day_before"), (168, "trips_week_before"))),
+    )
+
+
 def weekday_hour_demand(trips: DataFrame) -> DataFrame:
     """Trips per English weekday and pickup hour; by day text, then trips
     descending.  At most 7 x 24 rows, so they are sorted in one partition

@@ -105,9 +105,10 @@ def rule_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def survivors(df: DataFrame, key: list[str] | tuple[str, ...], order: list[str] | None = None) -> DataFrame:
+def survivors(df: DataFrame, key: list[str] | tuple[str, ...], order: list[str] | None = None, copies: str | None = None) -> DataFrame:
     """One row per ``key``: the row whose ``order`` columns are smallest,
-    compared left to right with nulls last.
+    compared left to right with nulls last.  ``copies`` names a further column
+    with the number of rows that the key had.
 
     Written as an aggregate rather than a window so Spark combines rows
     map-side before the shuffle (a hot key costs one row per task, not one
@@ -116,24 +117,28 @@ def survivors(df: DataFrame, key: list[str] | tuple[str, ...], order: list[str]
     """
     key = list(key)
     order = [c for c in (order if order is not None else df.columns) if c not in key]
+    count = [F.count(F.lit(1)).alias(copies)] if copies else []
+    if not order and copies:
+        return df.groupBy(*key).agg(*count)
     if not order:
         return df.select(*key).distinct() if len(df.columns) == len(key) else df.dropDuplicates(key)
     fields = ", ".join(
         f"{quote(c)} IS NULL AS n{i}, {quote(c)} AS v{i}" for i, c in enumerate(order)
     )
-    best = df.groupBy(*key).agg(F.expr(f"min(struct({fields}))").alias("_best"))
+    best = df.groupBy(*key).agg(F.expr(f"min(struct({fields}))").alias("_best"), *count)
     position = {c: i for i, c in enumerate(order)}
     out = [quote(c) if c in key else f"_best.v{position[c]} AS {quote(c)}" for c in df.columns if c in key or c in position]
-    return best.selectExpr(*out)
+    return best.selectExpr(*out, *([quote(copies)] if copies else []))
 
 
-def dedupe(df: DataFrame, contract: TableContract) -> DataFrame:
+def dedupe(df: DataFrame, contract: TableContract, copies: str | None = None) -> DataFrame:
     """One row per primary key by the contract's survivor rule: smallest
-    non-key columns in contract order, nulls last."""
+    non-key columns in contract order, nulls last.  ``copies`` as in
+    :func:`survivors`."""
     if not contract.primary_key:
-        return df
+        return df.withColumn(copies, F.lit(1)) if copies else df
     order = [c for c in df.columns if c not in contract.primary_key]
-    return survivors(df, contract.primary_key, order)
+    return survivors(df, contract.primary_key, order, copies)
 
 
 def duplicate_keys(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:

@@ -86,6 +86,13 @@ def weather_demand_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.weather_demand(p.trips_with_county(how="inner"), A.classify_weather_hours(p.weather))
 
 
+def hourly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trips of every pickup county, hours without trips included, with
+    the trips one day and one week earlier."""
+    p = CleanPlatform(spark, data_dir)
+    return A.hourly_series(p.trips_with_county(how="inner").where("pu_county is not null"), p.zones, p.weather)
+
+
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per weekday and pickup hour of the integrated trips.  The
     integration only widens trips (one row in, one row out, pickup time

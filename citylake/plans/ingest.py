@@ -1,8 +1,7 @@
 """Loading jobs: raw sources to stored clean tables, and the integrated table.
 
 Each load conforms, filters and deduplicates in one Spark job that writes
-the table; row counts at each stage are gathered by ``observe`` during that
-same job instead of by extra passes.  Stores are written through
+the table; the rows that passed the rules are counted during that same job.  Stores are written through
 :class:`~citylake.store.TableStore`, so a stopped run leaves no partial
 table and a rerun gives the same tables.
 """
@@ -58,16 +57,14 @@ def load_source(store: TableStore, raw: DataFrame, contract: TableContract) -> L
     """Conform ``raw`` to ``contract``, drop rule breakers, keep one row per
     key and store the result as the contract's table, replacing it."""
     conformed = conform(raw, contract)
-    read_obs, passed_obs = Observation(f"{contract.name}_read"), Observation(f"{contract.name}_passed")
-    observed = conformed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    passed = apply_rules(observed, contract).observe(passed_obs, F.count(F.lit(1)).alias("rows"))
-    clean = dedupe(passed, contract)
-    result = store.write(contract.name, clean, mode="overwrite")
-    raw_rows = read_obs.get["rows"]
-    passed_rows = passed_obs.get["rows"]
-    store_rows = result.rows_written
+    counted = Observation(f"{contract.name}_passed")
+    # Observed after the last shuffle, where a task that runs again counts once.
+    clean = dedupe(apply_rules(conformed, contract), contract, copies="_copies")
+    clean = clean.observe(counted, F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows")).drop("_copies")
+    raw_rows = raw.count()
+    result = store.write(contract.name, clean, mode="overwrite", rows_read=raw_rows)
     return LoadResult(
-        contract.name, raw_rows, passed_rows, store_rows, result.version,
+        contract.name, raw_rows, counted.get["rows"], result.rows_written, result.version,
         validation_report(conformed, contract),
     )
 
@@ -104,7 +101,22 @@ def store_integrated(store: TableStore, integrated: DataFrame | None = None, row
     integrated = integrated if integrated is not None else build_integrated(store)
     if rows_read is None:
         rows_read = store.row_count(TAXI_TRIPS.name)
-    return store.write(INTEGRATED, integrated, mode="overwrite", rows_read=rows_read)
+    return store.write(INTEGRATED, integrated, mode="overwrite", rows_read=rows_read, tag=joined_versions(store))
+
+
+def joined_versions(store: TableStore) -> str:
+    """The versions of the tables that the integrated table joins, kept with
+    it to tell when it is out of date."""
+    return ",".join(f"{contract.name}={store.version(contract.name)}" for _, contract in SOURCES)
+
+
+def complete_platform(spark: SparkSession, data_dir: str, store: TableStore) -> TableStore:
+    """Load those of the four clean tables and the integrated table that
+    ``store`` doesn't hold yet."""
+    load_tables(spark, data_dir, store, *(key for key, _ in SOURCES))
+    if not store.exists(INTEGRATED):
+        store_integrated(store)
+    return store
 
 
 def load_tables(spark: SparkSession, data_dir: str, store: TableStore, *keys: str) -> TableStore:

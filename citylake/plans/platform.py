@@ -127,16 +127,18 @@ class CleanPlatform:
 class StoredPlatform(CleanPlatform):
     """The same derived tables over clean tables already stored in a
     :class:`~citylake.store.TableStore`, so repeated questions skip parsing
-    and deduplicating the raw files.  Stored row counts bound what is
+    and deduplicating the raw files.  ``trips_table`` names the stored trips to
+    use, such as the layout partitioned by date.  Stored row counts bound what is
     broadcast."""
 
-    def __init__(self, store):
+    def __init__(self, store, trips_table: str = TAXI_TRIPS.name):
         self.spark = store.spark
         self.store = store
+        self.trips_table = trips_table
 
     @property
     def trips(self) -> DataFrame:
-        return self.store.read(TAXI_TRIPS.name)
+        return self.store.read(self.trips_table)
 
     @property
     def zones(self) -> DataFrame:

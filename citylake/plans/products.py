@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from citylake.operators.products import PRODUCT_SOURCE, PRODUCTS, add_lineage_columns
-from citylake.plans.ingest import INTEGRATED, run_platform
+from citylake.plans.ingest import INTEGRATED, complete_platform, run_platform
 from citylake.store import TableStore, utc_now
 
 PUBLISH_SCHEMA = T.StructType(
@@ -89,9 +89,8 @@ def publish_data_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(publish_products(store), PUBLISH_SCHEMA)
 
 
-def refresh_stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the platform into a new store and refresh its products (all
-    four are built, as none exists yet)."""
-    store = TableStore.fresh(spark, "refresh")
-    run_platform(spark, data_dir, store)
+def refresh_stale_products(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Refresh the products of ``store`` (a new one unless given), building
+    platform tables that it lacks; one row per product with what was done."""
+    store = complete_platform(spark, data_dir, store or TableStore.fresh(spark, "refresh"))
     return spark.createDataFrame(refresh_products(store), REFRESH_SCHEMA)

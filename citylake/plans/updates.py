@@ -1,8 +1,7 @@
 """Incremental loads: schema registry, validated merges with additive schema
 evolution, key upserts, run monitoring, and the rebuild that follows.
 
-A merge reads the batch once for its counts (``observe`` during the write)
-and appends only new rows as a new table version.  Replaying a batch finds
+A merge counts the batch and appends only new rows as a new table version.  Replaying a batch finds
 every row already present, writes nothing and logs nothing, so a run
 restarted after a stop never inserts twice.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +34,7 @@ from citylake.operators.incremental import (
     upsert_by_key,
 )
 from citylake.operators.quality import apply_rules, check_counts, keep_predicate, survivors
-from citylake.plans.ingest import INTEGRATED, load_tables, run_platform
+from citylake.plans.ingest import INTEGRATED, build_integrated, load_tables, run_platform, store_integrated
 from citylake.sources.readers import RawTables
 from citylake.store import TableStore, utc_now
 
@@ -126,9 +125,9 @@ class MergeRun:
         return self.processed - self.inserted
 
 
-def _log_run(store: TableStore, run: MergeRun, start: dt.datetime) -> None:
+def _log_run(store: TableStore, run: MergeRun, start: dt.datetime, end: dt.datetime | None = None) -> None:
     row = (
-        start, utc_now(), run.processed, run.inserted, run.rejected, run.failures,
+        start, end or utc_now(), run.processed, run.inserted, run.rejected, run.failures,
         run.table_name, run.schema_version, run.table_version, run.updated,
     )
     store.write(
@@ -136,7 +135,29 @@ def _log_run(store: TableStore, run: MergeRun, start: dt.datetime) -> None:
     )
 
 
-def apply_update(
+def log_merges(store: TableStore, name: str, clock: dt.datetime | None = None) -> None:
+    """Log every merge that stored rows in the table and has no monitor row
+    yet.  All values come from the load history, so a run that stopped after
+    storing its rows is logged, as it was, by the next one."""
+    logged = None
+    if store.exists(PIPELINE_MONITOR):
+        monitor = store.read(PIPELINE_MONITOR).where(F.col("table_name") == name)
+        logged = monitor.agg(F.max("delta_version")).first()[0]
+    for r in store.table_history(name):
+        merged = r.operation == "append" and r.rows_failed is not None and r.rows_written > 0
+        if merged and (logged is None or r.table_version > logged):
+            version = current_schema_version(store, name, clock)
+            run = MergeRun(name, r.rows_read, r.rows_written, r.rows_failed, version, r.table_version)
+            _log_run(store, run, r.started_at, r.loaded_at)
+
+
+def batch_counts(batch: DataFrame, keep: Column) -> tuple[int, int]:
+    """(rows, rows that fail validation) of a batch.  Counted by a query of its
+    own: counts observed on the way would grow when lost tasks run again."""
+    return tuple(batch.agg(F.count(F.lit(1)), F.count_if(~keep)).first())
+
+
+def merge_batch(
     store: TableStore,
     raw_batch: DataFrame,
     update_contract: TableContract,
@@ -144,30 +165,37 @@ def apply_update(
     clock: dt.datetime | None = None,
 ) -> MergeRun:
     """Validate a batch under its contract (keys and rules inherited from the
-    base contract), append the valid rows not already in the table, register
-    the resulting schema and log the run.  Rows equal to a target row in
-    every base column (nulls equal) are not inserted; new columns such as
-    ``humidity`` join the table and read null on older rows."""
+    base contract), append the valid rows not already in the table and register
+    the resulting schema.  Rows equal to a target row in every base column
+    (nulls equal) are not inserted; new columns such as ``humidity`` join the
+    table and read null on older rows."""
     start = utc_now()
     name = base_contract.name
     contract = update_contract.inherit_from(base_contract)
     batch = conform(raw_batch, contract)
-    counted = Observation(f"{name}_batch")
     keep = keep_predicate(contract, batch.columns)
-    observed = batch.observe(
-        counted, F.count(F.lit(1)).alias("processed"), F.count_if(~keep).alias("failures")
-    )
-    valid = observed.filter(keep)
-    match = [c for c in base_contract.column_names]
-    new_rows = insert_new_rows(store.read(name), valid, match, time_key(base_contract))
-    adds_columns = not set(batch.columns) <= set(store.read(name).columns)
-    result = store.write(name, new_rows, mode="append", skip_empty=not adds_columns, loaded_at=clock)
-    metrics = counted.get
-    schema_version = current_schema_version(store, name, clock)
-    run = MergeRun(name, metrics["processed"], result.rows_written, metrics["failures"], schema_version,
-                   store.version(name))
-    if run.inserted > 0:
-        _log_run(store, run, start)
+    processed, failures = batch_counts(batch, keep)
+    target = store.read(name)
+    new_rows = insert_new_rows(target, batch.filter(keep), base_contract.column_names, time_key(base_contract))
+    adds_columns = not set(batch.columns) <= set(target.columns)
+    result = store.write(name, new_rows, mode="append", skip_empty=not adds_columns, loaded_at=clock,
+                         started_at=start, rows_read=processed, rows_failed=failures)
+    version = current_schema_version(store, name, clock)
+    return MergeRun(name, processed, result.rows_written, failures, version, store.version(name))
+
+
+def apply_update(
+    store: TableStore,
+    raw_batch: DataFrame,
+    update_contract: TableContract,
+    base_contract: TableContract,
+    clock: dt.datetime | None = None,
+) -> MergeRun:
+    """Merge a batch (:func:`merge_batch`) and log the run, after any earlier
+    run that stopped before it was logged."""
+    log_merges(store, base_contract.name, clock)
+    run = merge_batch(store, raw_batch, update_contract, base_contract, clock)
+    log_merges(store, base_contract.name, clock)
     return run
 
 
@@ -185,31 +213,29 @@ def upsert_update(
     unless the batch changes nothing: then nothing is written or logged."""
     start = utc_now()
     name = base_contract.name
+    log_merges(store, name, clock)
     key = list(base_contract.primary_key)
     contract = update_contract.inherit_from(base_contract)
     batch = conform(raw_batch, contract)
-    counted = Observation(f"{name}_upsert")
     keep = keep_predicate(contract, batch.columns)
-    valid = batch.observe(
-        counted, F.count(F.lit(1)).alias("processed"), F.count_if(~keep).alias("failures")
-    ).filter(keep)
+    processed, failures = batch_counts(batch, keep)
+    valid = batch.filter(keep)
     target = store.read(name)
     order = [c for c in batch.columns if c not in key]
     best = survivors(valid, key, order)
     counts = best.join(target.select(*key).dropDuplicates().withColumn("_hit", F.lit(1)), key, "left").agg(
         F.count(F.lit(1)).alias("touched"), F.count("_hit").alias("updated")
     ).collect()[0]
-    metrics = counted.get
     known = [c for c in batch.columns if c in target.columns]
     if known == batch.columns and insert_new_rows(target, best, known).isEmpty():
         version = store.version(name)
-        return MergeRun(name, metrics["processed"], 0, metrics["failures"], current_schema_version(store, name, clock), version, updated=0)
+        return MergeRun(name, processed, 0, failures, current_schema_version(store, name, clock), version, updated=0)
     kept = [c for c in target.columns if c not in batch.columns]
     merged = upsert_by_key(target, valid, key, order).select(*batch.columns, *kept)
     store.write(name, merged, mode="overwrite", loaded_at=clock)
     schema_version = current_schema_version(store, name, clock)
     inserted = counts["touched"] - counts["updated"]
-    run = MergeRun(name, metrics["processed"], inserted, metrics["failures"], schema_version,
+    run = MergeRun(name, processed, inserted, failures, schema_version,
                    store.version(name), updated=counts["updated"])
     _log_run(store, run, start)
     return run
@@ -274,8 +300,6 @@ def merged_integrated(store: TableStore) -> DataFrame:
     )
     if "humidity" not in weather.columns:
         weather = weather.withColumn("humidity", F.lit(None).cast("int"))
-    from citylake.plans.ingest import build_integrated
-
     return build_integrated(
         store, extra_air=("aqi",), extra_weather=("humidity",), air=air_hourly, weather=weather.drop("_load_version")
     )
@@ -366,7 +390,6 @@ def refresh_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     publish_products(store, clock)
     run_all_updates(spark, data_dir, store, clock)
-    trips = store.row_count(TAXI_TRIPS.name)
-    store.write(INTEGRATED, merged_integrated(store), mode="overwrite", rows_read=trips)
+    store_integrated(store, merged_integrated(store))
     refresh_products(store, clock)
     return store.read(INTEGRATED)

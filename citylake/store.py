@@ -1,15 +1,15 @@
 """Stored tables as Parquet folders with an append-only load history.
 
 Without a transactional table format, each write goes to a new folder
-``<root>/<table>/v<version>`` and becomes part of the table only when its
+``<root>/<table>/_load_version=<version>`` and becomes part of the table only when its
 row is appended to the ``_load_history`` table.  A run stopped before that
 append leaves an orphan folder that no reader sees and that the retry
 replaces, so readers never see partial or doubled rows.  The history also
 gives every table a load version that counts every write and never resets,
 even when the table is dropped and made again.
 
-An overwrite starts a new base; appends add folders on top of it; a reader
-unions the base and later appends by column name, so an append may add
+An overwrite starts a new base; appends add folders on top of it. A reader
+scans the base and later appends at once, by column name, so an append may add
 columns (old rows read null).  One writer per store is assumed: a write and
 its history row are two steps, not one atomic commit.
 """
@@ -40,6 +40,8 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("partition_column", T.StringType()),
         T.StructField("tag", T.StringType()),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("rows_failed", T.LongType()),
     ]
 )
 
@@ -144,17 +146,21 @@ class TableStore:
         loaded_at: dt.datetime | None = None,
         skip_empty: bool = False,
         known_rows: int | None = None,
+        started_at: dt.datetime | None = None,
+        rows_failed: int | None = None,
     ) -> WriteResult:
         """Write ``df`` as the table's next version (replacing or appending)
         and commit it with one history row.  With ``skip_empty`` a write of
         no rows is not committed: the table and its version stay as they
         were.  ``known_rows`` skips counting the written files when the
-        caller already knows how many rows it wrote."""
+        caller already knows how many rows it wrote.  A merge states when it
+        started and how many batch rows failed validation, so that its run can
+        be logged from the history."""
         if mode not in ("overwrite", "append"):
             raise ValueError(mode)
         current = self.version(name)
         version = 0 if current is None else current + 1
-        path = f"{self.root}/{name}/v{version}"
+        path = f"{self.root}/{name}/_load_version={version}"
         counter = None
         if known_rows is None:
             # Rows are counted while they are written, not by a second pass.
@@ -181,6 +187,8 @@ class TableStore:
                 "partition_column": partition_by,
                 "tag": tag,
                 "schema_json": df.schema.json(),
+                "started_at": started_at,
+                "rows_failed": rows_failed,
             }
         )
         return WriteResult(name, version, rows)
@@ -196,28 +204,23 @@ class TableStore:
 
     # Reads -----------------------------------------------------------------
     def read(self, name: str, with_load_version: bool = False, as_of: int | None = None) -> DataFrame:
-        """The table's rows: its last overwrite plus later appends, unioned by
-        column name so appended columns read null on older rows.  With
+        """The table's rows: its last overwrite plus later appends, in one scan
+        by column name, so appended columns read null on older rows.  With
         ``with_load_version`` each row carries ``_load_version``, the write
         it came from; ``as_of`` reads the table as that version left it."""
         segs = self._segments(name, as_of)
         if not segs:
             raise ValueError(f"table {name!r} does not exist in {self.root}")
-        parts = []
+        fields: dict = {}
         for r in segs:
-            reader = self.spark.read
-            if r.schema_json:
-                # The written schema, so partition values keep their types
-                # instead of being re-inferred from folder names.
-                reader = reader.schema(T.StructType.fromJson(json.loads(r.schema_json)))
-            part = reader.parquet(r.path)
-            if with_load_version:
-                part = part.withColumn("_load_version", F.lit(r.table_version).cast("bigint"))
-            parts.append(part)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+            for f in T.StructType.fromJson(json.loads(r.schema_json)):
+                if fields.setdefault(f.name, f).dataType != f.dataType:
+                    raise ValueError(f"version {r.table_version} of {name!r} changed the type of {f.name!r}")
+        # The written schema, so partition values keep their types instead of
+        # being inferred from folder names; the load version is one of them.
+        schema = T.StructType([*fields.values(), T.StructField("_load_version", T.LongType())])
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*[r.path for r in segs])
+        return rows.select(*fields, *(["_load_version"] if with_load_version else []))
 
     def versions(self, name: str) -> DataFrame:
         """A table's versions, newest first: operation, load time, rows read

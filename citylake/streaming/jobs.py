@@ -19,7 +19,7 @@ from citylake.operators.incremental import insert_new_rows, split_by_batch_days
 from citylake.operators.monitoring import RUN_KEY
 from citylake.operators.quality import apply_rules, dedupe, keep_predicate
 from citylake.plans.ingest import load_tables
-from citylake.plans.updates import MergeRun, _log_run
+from citylake.plans.updates import batch_counts, log_merges, register_schema_version
 from citylake.session import is_folder
 from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA
 from citylake.store import TableStore, utc_now
@@ -120,14 +120,16 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
         conformed = conform(batch, contract).persist()
         try:
             keep = keep_predicate(contract, conformed.columns)
-            counts = conformed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~keep).alias("bad")).collect()[0]
+            processed, failures = batch_counts(conformed, keep)
             new_rows = insert_new_rows(before, conformed.filter(keep), TAXI_TRIPS.column_names, "pu_datetime")
-            result = store.write(name, new_rows, mode="append", skip_empty=True, tag=tag)
+            store.write(name, new_rows, mode="append", skip_empty=True, tag=tag, started_at=start,
+                        rows_read=processed, rows_failed=failures)
         finally:
             conformed.unpersist()
-        if result.rows_written > 0:
-            _log_run(store, MergeRun(name, counts["n"], result.rows_written, counts["bad"], 0, result.version), start)
+        log_merges(store, name)
 
+    register_schema_version(store, name)
+    log_merges(store, name)
     _run(stream, checkpoint, handle)
 
 
