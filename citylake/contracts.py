@@ -208,8 +208,13 @@ UPDATE_CONTRACTS = {
 
 
 def contract_from_dict(conf: dict) -> TableContract:
-    """Build a contract from its JSON form (``name``, ``columns``,
-    ``primary_keys``, ``foreign_keys``, ``row_expr``)."""
+    """Build a contract from its JSON form: ``name``, ``columns`` (each with
+    ``source``, ``name``, ``type``, ``nullable`` and perhaps ``expr``),
+    ``primary_keys``, ``foreign_keys`` (never null) and ``row_expr``, a condition
+    or a list of conditions that rows must meet."""
+    conditions = conf.get("row_expr") or []
+    if isinstance(conditions, str):
+        conditions = [conditions]
     cols = tuple(
         ColumnSpec(
             name=c["name"],
@@ -225,5 +230,5 @@ def contract_from_dict(conf: dict) -> TableContract:
         columns=cols,
         primary_key=tuple(conf.get("primary_keys") or ()),
         not_null_keys=tuple(conf.get("foreign_keys") or ()),
-        row_rule=conf.get("row_expr"),
+        row_rule=" AND ".join(f"({c})" for c in conditions) or None,
     )

@@ -23,6 +23,10 @@ from citylake.sources.readers import RawTables
 from citylake.store import TableStore
 
 INTEGRATED = "integrated_taxi_trips"
+
+#: Stored trips lie in partitions by pickup day, so that a merge or a stream
+#: reads and writes only the days that its batch touches.
+PICKUP_DAY = "to_date(pu_datetime)"
 VALIDATION_REPORT = "validation_report"
 
 LOAD_SUMMARY_SCHEMA = T.StructType(
@@ -60,9 +64,12 @@ def load_source(store: TableStore, raw: DataFrame, contract: TableContract) -> L
     counted = Observation(f"{contract.name}_passed")
     # Observed after the last shuffle, where a task that runs again counts once.
     clean = dedupe(apply_rules(conformed, contract), contract, copies="_copies")
+    by_day = "pu_datetime" in contract.column_names
+    if by_day:
+        clean = clean.repartitionByRange(int(store.spark.conf.get("spark.sql.shuffle.partitions")), "pu_datetime")
     clean = clean.observe(counted, F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows")).drop("_copies")
     raw_rows = raw.count()
-    result = store.write(contract.name, clean, mode="overwrite", rows_read=raw_rows)
+    result = store.write(contract.name, clean, partition_by=PICKUP_DAY if by_day else None, rows_read=raw_rows)
     return LoadResult(
         contract.name, raw_rows, counted.get["rows"], result.rows_written, result.version,
         validation_report(conformed, contract),

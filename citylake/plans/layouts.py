@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.contracts import TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER
+from citylake.contracts import TAXI_TRIPS, TAXI_TRIPS_UPDATE, TAXI_ZONE_LOOKUP, WEATHER
 from citylake.operators import enrich
 from citylake.plans.ingest import INTEGRATED, load_tables, run_platform
+from citylake.plans.updates import apply_update
 from citylake.sources.readers import RawTables
 from citylake.sources.sinks import export_csv, export_parquet, read_csv_export, storage_stats
-from citylake.store import TableStore
+from citylake.store import TableStore, partition_text
 
 BY_DATE = "taxi_trips_by_date"
 BY_COUNTY = "taxi_trips_by_county"
@@ -28,7 +29,73 @@ def clustered(df: DataFrame, column: str, spark: SparkSession) -> DataFrame:
 def trips_by_date_layout(store: TableStore) -> None:
     """Store the clean trips with ``pu_date``, partitioned by it."""
     trips = store.read(TAXI_TRIPS.name).withColumn("pu_date", F.to_date("pu_datetime"))
-    store.write(BY_DATE, clustered(trips, "pu_date", store.spark), partition_by="pu_date")
+    store.write(BY_DATE, clustered(trips, "pu_date", store.spark), partition_by="pu_date", source_version=store.version(TAXI_TRIPS.name))
+
+
+def extend_date_layout(store: TableStore) -> None:
+    """Append the trips that merges added since the layout by date was written
+    or last extended; build it anew if the trips themselves were."""
+    known = store.last_write(BY_DATE).source_version if store.exists(BY_DATE) else None
+    later = [r for r in store.table_history(TAXI_TRIPS.name) if known is None or r.table_version > known]
+    if known is None or any(r.operation != "append" for r in later):
+        trips_by_date_layout(store)
+    elif later:
+        added = store.read(TAXI_TRIPS.name, with_load_version=True).where(F.col("_load_version") > known).drop("_load_version")
+        added = clustered(added.withColumn("pu_date", F.to_date("pu_datetime")), "pu_date", store.spark)
+        store.write(BY_DATE, added, mode="append", source_version=store.version(TAXI_TRIPS.name))
+
+
+def partition_files(table: DataFrame, column: str) -> DataFrame:
+    """Rows, data files and bytes of each partition of a stored table, and the
+    number of loads that wrote them, from file metadata."""
+    files = table.groupBy(column, "_load_version", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")
+    )
+    return files.groupBy(column).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"),
+        F.count_distinct("_load_version").alias("loads"),
+    )
+
+
+def compact_partitions(store: TableStore, name: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the files of each partition that has more of them than its size
+    asks for, in one replacing write; returns the files before and after.
+
+    A partition of up to ``target_bytes`` ends with one file.  A larger one is
+    merged when several loads wrote to it, its rows dealt out over as many tasks
+    as files are due.  Partitions that are in order aren't touched, so another
+    run writes nothing, and a run that stops leaves the table as it was."""
+    column = store.partitioning(name)
+
+    def state() -> DataFrame:
+        return partition_files(store.read(name, with_load_version=True), column)
+
+    # One row per partition: the list is as long as the table has partitions.
+    before = state().withColumn("due", F.ceil(F.greatest(F.col("bytes"), F.lit(1)) / target_bytes)).collect()
+    merge = [r for r in before if r.files > r.due and (r.due == 1 or r.loads > 1)]
+    spark = store.spark
+    if merge:
+        due = spark.createDataFrame([("" if r[0] is None else str(r[0]), r.due) for r in merge], "_value string, _due long")
+        values = [r[0] for r in due.select("_value").collect()]
+        rows = store.read(name, partitions=values)
+        columns = rows.columns
+        rows = rows.withColumn("_value", partition_text(column)).join(F.broadcast(due), "_value")
+        rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*columns), "_due"))
+        merged = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_value", "_slice").select(columns)
+        store.write(name, merged, mode="replace", replaces=values, source_version=store.last_write(name).source_version)
+    old = spark.createDataFrame([(r[0], r.files) for r in before], state().select(column, F.col("files").alias("files_before")).schema)
+    after = state().select(F.col(column).alias("_column"), F.col("rows").alias("row_count"), F.col("files").alias("files_after"))
+    return old.join(after, F.col(column).eqNullSafe(F.col("_column"))).select(column, "row_count", "files_before", "files_after")
+
+
+def compact_trip_partitions(spark: SparkSession, data_dir: str, store: TableStore | None = None, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the trip update batch, carry its trips over to the layout by date,
+    and merge the small files this leaves; files per date before and after."""
+    store = load_tables(spark, data_dir, store or TableStore.fresh(spark, "compact"), "trips")
+    extend_date_layout(store)
+    apply_update(store, RawTables(spark, data_dir).trip_updates(), TAXI_TRIPS_UPDATE, TAXI_TRIPS)
+    extend_date_layout(store)
+    return compact_partitions(store, BY_DATE, target_bytes)
 
 
 def trips_by_county_layout(store: TableStore) -> None:
@@ -79,7 +146,7 @@ def table_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     run_platform(spark, data_dir, store)
     trips_by_date_layout(store)
     trips_by_county_layout(store)
-    parts = [storage_stats(*map(spark.read.parquet, store.paths(n))).select(F.lit(n).alias("table_name"), "*") for n in STORED_TABLES]
+    parts = [storage_stats(store.read(n)).select(F.lit(n).alias("table_name"), "*") for n in STORED_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

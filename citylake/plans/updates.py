@@ -36,7 +36,7 @@ from citylake.operators.incremental import (
 from citylake.operators.quality import apply_rules, check_counts, keep_predicate, survivors
 from citylake.plans.ingest import INTEGRATED, build_integrated, load_tables, run_platform, store_integrated
 from citylake.sources.readers import RawTables
-from citylake.store import TableStore, utc_now
+from citylake.store import TableStore, partition_values, utc_now
 
 SCHEMA_REGISTRY = "schema_versions"
 PIPELINE_MONITOR = "pipeline_monitor"
@@ -157,6 +157,17 @@ def batch_counts(batch: DataFrame, keep: Column) -> tuple[int, int]:
     return tuple(batch.agg(F.count(F.lit(1)), F.count_if(~keep)).first())
 
 
+def new_batch_rows(store: TableStore, batch: DataFrame, contract: TableContract, as_of: int | None = None) -> DataFrame:
+    """Batch rows that equal no row of the contract's stored table, as it is or
+    as version ``as_of`` left it.  Of a partitioned table only the files of the
+    batch's partitions are read."""
+    layout, time = store.partitioning(contract.name), time_key(contract)
+    if not layout:
+        return insert_new_rows(store.read(contract.name, as_of=as_of), batch, contract.column_names, time)
+    target = store.read(contract.name, as_of=as_of, partitions=partition_values(batch, layout))
+    return insert_new_rows(target, batch, contract.column_names).repartitionByRange(time)
+
+
 def merge_batch(
     store: TableStore,
     raw_batch: DataFrame,
@@ -175,9 +186,8 @@ def merge_batch(
     batch = conform(raw_batch, contract)
     keep = keep_predicate(contract, batch.columns)
     processed, failures = batch_counts(batch, keep)
-    target = store.read(name)
-    new_rows = insert_new_rows(target, batch.filter(keep), base_contract.column_names, time_key(base_contract))
-    adds_columns = not set(batch.columns) <= set(target.columns)
+    new_rows = new_batch_rows(store, batch.filter(keep), base_contract)
+    adds_columns = not set(batch.columns) <= set(store.read(name).columns)
     result = store.write(name, new_rows, mode="append", skip_empty=not adds_columns, loaded_at=clock,
                          started_at=start, rows_read=processed, rows_failed=failures)
     version = current_schema_version(store, name, clock)

@@ -27,10 +27,12 @@ def export_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
     _sized(df, num_files).write.mode("overwrite").options(header=True, emptyValue='""', **EXACT_TEXT).csv(path)
 
 
-def read_csv_export(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read such an export back.  The null marker is a character that no field
-    consists of, so that only fields without quotes read null."""
-    return spark.read.options(header=True, multiLine=True, nullValue="\x01", **EXACT_TEXT).schema(schema).csv(path)
+def read_csv_export(spark, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read such an export back; without a schema every column is a string.  The
+    null marker is a character that no field consists of, so that only fields
+    without quotes read null."""
+    reader = spark.read.options(header=True, multiLine=True, nullValue="\x01", **EXACT_TEXT)
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, num_files: int | None = None) -> None:

@@ -10,8 +10,12 @@ even when the table is dropped and made again.
 
 An overwrite starts a new base; appends add folders on top of it. A reader
 scans the base and later appends at once, by column name, so an append may add
-columns (old rows read null).  One writer per store is assumed: a write and
-its history row are two steps, not one atomic commit.
+columns (old rows read null).  A replacing write takes the place of some
+partitions: its history row names them, and readers leave out what earlier
+writes hold of them, so a load rewrites only the partitions it touches.
+
+One writer per store is assumed: a write and its history row are two steps,
+not one atomic commit.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,9 +46,23 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("started_at", T.TimestampType()),
         T.StructField("rows_failed", T.LongType()),
+        T.StructField("replaces", T.ArrayType(T.StringType())),
     ]
 )
 
+#: Holds the values of a partition expression; readers don't see it.
+PARTITION = "_partition"
+
+
+def partition_text(expression: str) -> Column:
+    """A partition value as text, as the history names it: empty for null."""
+    return F.coalesce(F.expr(expression).cast("string"), F.lit(""))
+
+
+def partition_values(rows: DataFrame, expression: str) -> list[str]:
+    """The partitions that ``rows`` fall into, such as their calendar days."""
+    return [r[0] for r in rows.select(partition_text(expression)).distinct().collect()]
+
 
 @dataclass
 class WriteResult:
@@ -117,7 +135,7 @@ class TableStore:
         return bool(h) and h[-1].operation != "drop"
 
     def last_write(self, name: str):
-        h = [r for r in self.table_history(name) if r.operation in ("overwrite", "append")]
+        h = [r for r in self.table_history(name) if r.operation in ("overwrite", "append", "replace")]
         return h[-1] if h else None
 
     def _segments(self, name: str, as_of: int | None = None) -> list:
@@ -126,11 +144,22 @@ class TableStore:
         for r in h:
             if r.operation == "overwrite":
                 segs = [r]
-            elif r.operation == "append":
+            elif r.operation in ("append", "replace"):
                 segs.append(r)
             elif r.operation == "drop":
                 segs = []
-        return segs
+        latest = self._replaced(segs)
+        return [r for r in segs if not r.replaces or any(latest[v] == r.table_version for v in r.replaces)]
+
+    @staticmethod
+    def _replaced(segs: list) -> dict[str, int]:
+        """The version that last replaced each partition."""
+        return {value: r.table_version for r in segs for value in r.replaces or ()}
+
+    def partitioning(self, name: str) -> str | None:
+        """The column or SQL expression that a table is partitioned by."""
+        last = self.last_write(name)
+        return last.partition_column if last else None
 
     # Writes ----------------------------------------------------------------
     def write(
@@ -148,16 +177,24 @@ class TableStore:
         known_rows: int | None = None,
         started_at: dt.datetime | None = None,
         rows_failed: int | None = None,
+        replaces: list[str] | None = None,
     ) -> WriteResult:
-        """Write ``df`` as the table's next version (replacing or appending)
-        and commit it with one history row.  With ``skip_empty`` a write of
+        """Write ``df`` as the table's next version (mode ``overwrite``,
+        ``append`` or ``replace``) and commit it with one history row.
+        ``partition_by`` is a column or a SQL expression over the columns; later
+        writes keep it.  ``replace`` puts ``df`` in the place of the partitions
+        ``replaces`` (see :func:`partition_values`), which hold all its rows.  With ``skip_empty`` a write of
         no rows is not committed: the table and its version stay as they
         were.  ``known_rows`` skips counting the written files when the
         caller already knows how many rows it wrote.  A merge states when it
         started and how many batch rows failed validation, so that its run can
         be logged from the history."""
-        if mode not in ("overwrite", "append"):
+        if mode not in ("overwrite", "append", "replace") or (mode == "replace") != (replaces is not None):
             raise ValueError(mode)
+        if mode != "overwrite" and self.exists(name):
+            partition_by = partition_by or self.partitioning(name)
+            if partition_by != self.partitioning(name):
+                raise ValueError(f"table {name!r} is partitioned by {self.partitioning(name)}")
         current = self.version(name)
         version = 0 if current is None else current + 1
         path = f"{self.root}/{name}/_load_version={version}"
@@ -166,9 +203,12 @@ class TableStore:
             # Rows are counted while they are written, not by a second pass.
             counter = Observation()
             df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
+        column = partition_by
+        if partition_by and partition_by not in df.columns:
+            df, column = df.withColumn(PARTITION, F.expr(partition_by)), PARTITION
         writer = df.write.mode("overwrite").option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
+        if column:
+            writer = writer.partitionBy(column)
         writer.parquet(path)
         rows = known_rows if counter is None else int(counter.get["rows"])
         if skip_empty and rows == 0:
@@ -189,6 +229,7 @@ class TableStore:
                 "schema_json": df.schema.json(),
                 "started_at": started_at,
                 "rows_failed": rows_failed,
+                "replaces": replaces,
             }
         )
         return WriteResult(name, version, rows)
@@ -203,11 +244,13 @@ class TableStore:
         )
 
     # Reads -----------------------------------------------------------------
-    def read(self, name: str, with_load_version: bool = False, as_of: int | None = None) -> DataFrame:
+    def read(self, name: str, with_load_version: bool = False, as_of: int | None = None,
+             partitions: list[str] | None = None) -> DataFrame:
         """The table's rows: its last overwrite plus later appends, in one scan
         by column name, so appended columns read null on older rows.  With
         ``with_load_version`` each row carries ``_load_version``, the write
-        it came from; ``as_of`` reads the table as that version left it."""
+        it came from; ``as_of`` reads the table as that version left it, and
+        ``partitions`` only the files of those partitions."""
         segs = self._segments(name, as_of)
         if not segs:
             raise ValueError(f"table {name!r} does not exist in {self.root}")
@@ -220,6 +263,16 @@ class TableStore:
         # being inferred from folder names; the load version is one of them.
         schema = T.StructType([*fields.values(), T.StructField("_load_version", T.LongType())])
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*[r.path for r in segs])
+        if segs[-1].partition_column:
+            value = partition_text(PARTITION if PARTITION in fields else segs[-1].partition_column)
+            by_version: dict[int, list[str]] = {}
+            for v, version in self._replaced(segs).items():
+                by_version.setdefault(version, []).append(v)
+            for version, values in by_version.items():
+                rows = rows.where((F.col("_load_version") >= version) | ~value.isin(values))
+            if partitions is not None:
+                rows = rows.where(value.isin(partitions))
+        fields.pop(PARTITION, None)
         return rows.select(*fields, *(["_load_version"] if with_load_version else []))
 
     def versions(self, name: str) -> DataFrame:
@@ -236,8 +289,11 @@ class TableStore:
         )
 
     def row_count(self, name: str) -> int:
-        """Rows of a table from the history, without reading it."""
-        return sum(r.rows_written or 0 for r in self._segments(name))
+        """Rows of a table, from the history unless partitions were replaced."""
+        segs = self._segments(name)
+        if any(r.replaces for r in segs):
+            return self.read(name).count()
+        return sum(r.rows_written or 0 for r in segs)
 
     def paths(self, name: str) -> list[str]:
         return [r.path for r in self._segments(name)]

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from citylake.contracts import TAXI_TRIPS, TAXI_TRIPS_UPDATE, TAXI_ZONE_LOOKUP
 from citylake.operators.conform import conform
 from citylake.operators.enrich import as_role, bounded_broadcast
-from citylake.operators.incremental import insert_new_rows, split_by_batch_days
 from citylake.operators.monitoring import RUN_KEY
 from citylake.operators.quality import apply_rules, dedupe, keep_predicate
-from citylake.plans.ingest import load_tables
-from citylake.plans.updates import batch_counts, log_merges, register_schema_version
+from citylake.plans.ingest import INTEGRATED, PICKUP_DAY, build_integrated, load_tables, store_integrated
+from citylake.plans.updates import batch_counts, log_merges, new_batch_rows, register_schema_version
 from citylake.session import is_folder
 from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA
-from citylake.store import TableStore, utc_now
+from citylake.store import TableStore, partition_values, utc_now
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -73,33 +72,43 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> N
     query.awaitTermination()
 
 
-def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) -> None:
+def _replace_days(store: TableStore, name: str, rows: DataFrame, days: list[str], tag: str) -> None:
+    """Put ``rows`` in the place of the pickup days that they cover.  Tasks
+    write runs of pickup times, so a busy day is split and a quiet one whole."""
+    store.write(name, rows.repartitionByRange("pu_datetime"), mode="replace", partition_by=PICKUP_DAY, replaces=days, tag=tag)
+
+
+def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str, integrate: bool = False) -> None:
     """Keep the clean trip table equal to cleaning all rows seen so far: each
     micro-batch's valid rows meet the stored rows and one survivor per key
     is kept (smallest fare, then distance, nulls last) -- a minimum, so the
     arrival order does not matter.
 
-    The key holds the pickup time, so only stored rows on the batch's
-    pickup days can meet a batch row: those are deduplicated with the batch
-    and the rest pass through without a shuffle."""
+    The key holds the pickup time, so only the batch's pickup days are read and
+    written again.  With ``integrate`` the same days of the integrated table
+    follow from the stored trips; both writes carry the batch's tag, so a batch
+    that stopped between them does the second when it comes again."""
     name = TAXI_TRIPS.name
+    # Trips that were there before the stream belong to both tables, by day.
+    if integrate and store.exists(name) and not store.exists(INTEGRATED):
+        store_integrated(store)
+    for known in (name, INTEGRATED):
+        if store.exists(known) and store.partitioning(known) != PICKUP_DAY:
+            store.write(known, store.read(known).repartitionByRange("pu_datetime"), partition_by=PICKUP_DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(checkpoint, batch_id)
-        if _committed(store, name, tag):
+        targets = [name, INTEGRATED] if integrate else [name]
+        if all(_committed(store, target, tag) for target in targets):
             return
         valid = apply_rules(conform(batch, TAXI_TRIPS), TAXI_TRIPS)
-        if not store.exists(name):
-            rows = dedupe(valid, TAXI_TRIPS)
-        else:
-            current = store.read(name)
-            parts = split_by_batch_days(current, valid, "pu_datetime")
-            if parts is None:
-                rows = dedupe(current.unionByName(valid), TAXI_TRIPS)
-            else:
-                touched, untouched = parts
-                rows = untouched.unionByName(dedupe(touched.unionByName(valid), TAXI_TRIPS))
-        store.write(name, rows, mode="overwrite", tag=tag)
+        days = partition_values(valid, PICKUP_DAY)
+        if not _committed(store, name, tag):
+            rows = store.read(name, partitions=days).unionByName(valid) if store.exists(name) else valid
+            _replace_days(store, name, dedupe(rows, TAXI_TRIPS), days, tag)
+        if integrate:
+            widened = build_integrated(store, trips=store.read(name, partitions=days))
+            _replace_days(store, INTEGRATED, widened, days, tag)
 
     _run(stream, checkpoint, handle)
 
@@ -109,7 +118,7 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
     stood before the stream began equals (nulls equal); log a monitor row
     per micro-batch that inserted rows."""
     name = TAXI_TRIPS.name
-    before = store.read(name, as_of=_start_version(store, name, checkpoint))
+    start_version = _start_version(store, name, checkpoint)
     contract = TAXI_TRIPS_UPDATE.inherit_from(TAXI_TRIPS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +130,7 @@ def merge_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str) ->
         try:
             keep = keep_predicate(contract, conformed.columns)
             processed, failures = batch_counts(conformed, keep)
-            new_rows = insert_new_rows(before, conformed.filter(keep), TAXI_TRIPS.column_names, "pu_datetime")
+            new_rows = new_batch_rows(store, conformed.filter(keep), TAXI_TRIPS, start_version)
             store.write(name, new_rows, mode="append", skip_empty=True, tag=tag, started_at=start,
                         rows_read=processed, rows_failed=failures)
         finally:
@@ -151,6 +160,15 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TAXI_TRIPS.name)
 
 
+def stream_integrated_trips(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stream the raw trips into the clean and the integrated trip table; return
+    the latter.  On a store that is kept, the stream goes on where it stopped."""
+    store = load_tables(spark, data_dir, store or TableStore.fresh(spark, "stream-integrated"), "zones", "weather", "air_quality")
+    stream = file_stream(spark, data_dir, "trip_records", RAW_TRIP_SCHEMA)
+    ingest_trip_stream(store, stream, f"{store.root}/_streams/integrated", integrate=True)
+    return store.read(INTEGRATED)
+
+
 def stream_merge_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip update files into the clean trip table; return it."""
     store = load_tables(spark, data_dir, TableStore.fresh(spark, "stream-merge"), "trips")
