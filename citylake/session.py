@@ -44,6 +44,12 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def list_folders_by_core(spark: SparkSession) -> None:
+    """List the folders of partitioned tables in one task a core.  The default is
+    a task a folder, which takes longer to start than to run."""
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{shared_root(spark)}/citylake-{label}-{uuid.uuid4().hex[:12]}"

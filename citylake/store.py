@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citylake.session import new_run_root, path_exists, use_utc
+from citylake.session import list_folders_by_core, new_run_root, path_exists, use_utc
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -80,6 +80,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
+        list_folders_by_core(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list | None = None
