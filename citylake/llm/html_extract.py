@@ -1,8 +1,8 @@
 """Main text of web pages by consensus of each host's pages.
 
-Every page's containers are scored by the text they hold; the best one's path
-of tags and classes, with numbers generalised, is the page's vote. The path
-with the most votes of a host then gives the text of all its pages.
+Every page's containers are scored by the text they hold. The best one is
+widened to the whole article around it; its path of tags and classes, with
+numbers generalised, is the page's vote. The path with the most votes of a host then gives the text of all its pages.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ class Page:
     """A page's text blocks, each with the container it lies in."""
 
     def __init__(self, source: str):
-        self.paths: list[str] = [""]
+        self.paths: list[str] = ["html"]
         self.parents: list[int] = [0]
+        self.wholes: list[str] = [""]  # "article" or "main" for containers that are one
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self._read(source)
 
@@ -96,6 +97,8 @@ class Page:
                     label = re.sub(r"\d+", "#", ".".join([name, *sorted(attributes.get("class", "").lower().split())]))
                     self.paths.append(f"{self.paths[own]}>{label}")
                     self.parents.append(own)
+                    named = any(AROUND_NAMES.search(attributes.get(a, "")) for a in ("class", "id", "role"))
+                    self.wholes.append(name if name in ("article", "main") and not named else "")
                     own = len(self.paths) - 1
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
@@ -130,20 +133,40 @@ class Page:
         return any(AROUND_NAMES.search(attributes.get(a, "")) for a in ("class", "id", "role"))
 
     def best_path(self) -> str:
-        """Path of the container with most text outside links, where text one
-        container further in counts half: so the innermost one that holds the
-        article's paragraphs wins."""
+        """Path of the container with the article. Text outside links scores for
+        each container it lies in, half as much with each one further out, so the
+        innermost one that holds most paragraphs wins; it is then widened."""
         score = [0.0] * len(self.paths)
+        size, links = [0] * len(self.paths), [0] * len(self.paths)
         for container, text, linked in self.blocks:
             weight = max(0, len(text) - 2 * linked)
             while True:
                 score[container] += weight
+                size[container] += len(text)
+                links[container] += min(linked, len(text))
                 weight /= 2
                 if not container:
                     break
                 container = self.parents[container]
         best = max(range(len(score)), key=lambda k: (score[k], k))
-        return self.paths[best] if score[best] else ""
+        return self.paths[self._widened(best, size, links)] if score[best] else ""
+
+    def _widened(self, best: int, size: list[int], links: list[int]) -> int:
+        """The outermost article around a container, or else the main element.
+        Without either, the outermost container whose further text is not mostly
+        links: titles, leads and other sections lie beside the longest one."""
+        around = [best]
+        while around[-1]:
+            around.append(self.parents[around[-1]])
+        for whole in ("article", "main"):
+            found = [k for k in around if self.wholes[k] == whole]
+            if found:
+                return found[-1]
+        for k in around:
+            further = size[k] - size[best]
+            if further and 2 * (links[k] - links[best]) <= further:
+                best = k
+        return best
 
     def text(self, path: str | None) -> str:
         """Blocks within the containers on ``path``; if there are none, within
