@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,16 +29,32 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article main section div td body".split())
-#: Words in a class, id or role that mark menus, notices, adverts and comments.
+#: Words in a class, id or role that may mark menus, notices, adverts and comments.
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|overlay|pager|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|teasers?|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Those of them that tell what a text is, not only where it stands.
+OTHER_TEXTS = re.compile(r"(?:^|[_-])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|newsletter|notices?|promo\w*|replies|sponsor\w*|subscribe)(?:$|[_-])", re.I)
+#: An element so named is dropped up to this share of the page's text outside
+#: links: the first in general, the second if all its names tell of other texts.
+SMALL_SHARE, OTHER_SHARE = 0.1, 0.75
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 #: Every attribute in turn, so that no value or longer name is taken for one.
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
 
 
+@dataclass
+class Doubt:
+    """An element with a name that may mark what stands around an article."""
+
+    name: str
+    outer: int
+    share: float
+    names: frozenset[str]  # its own and those of the doubtful elements around it
+    holds_article: bool = False
+
+
 class Page:
     """A page's text blocks, each with the container it lies in."""
 
@@ -45,30 +63,28 @@ class Page:
         self.parents: list[int] = [0]
         self.wholes: list[str] = [""]  # "article" or "main" for containers that are one
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
-        self._read(source)
+        self.doubts = [Doubt("", 0, 0.0, frozenset())]  # elements whose names may mark them as no part of the article
+        self._keep(self._read(source))
 
-    def _read(self, source: str) -> None:
-        stack: list[tuple[str, int, bool]] = []  # tag, container, hidden
-        container, hidden, links = 0, False, 0
-        words: list[str] = []
-        linked = at = 0
+    def _read(self, source: str) -> list[tuple[int, list[tuple[str, bool, int]]]]:
+        """Each block's container and pieces: text, whether linked, doubtful element."""
+        stack: list[tuple[str, int, bool, int]] = []  # tag, container, hidden, doubtful element
+        container, hidden, doubt, links = 0, False, 0, False
+        blocks: list[tuple[int, list[tuple[str, bool, int]]]] = []
+        words: list[tuple[str, bool, int]] = []
+        at = 0
 
         def close_block() -> None:
-            nonlocal linked
+            nonlocal words
             if words:
-                text = "".join(words)
-                text = " ".join((html.unescape(text) if "&" in text else text).split())
-                if text:
-                    self.blocks.append((container, text, linked))
-                words.clear()
-                linked = 0
+                blocks.append((container, words))
+                words = []
 
         while True:
             tag = TAG.search(source, at)
             text = source[at : tag.start() if tag else len(source)]
             if text and not hidden:
-                words.append(text)
-                linked += len(text) if links else 0
+                words.append((text, links, doubt))
             if not tag:
                 break
             at = tag.end()
@@ -78,7 +94,7 @@ class Page:
             if name not in INLINE and name not in RAW:
                 close_block()
             elif name == "br":
-                words.append(" ")
+                words.append((" ", False, doubt))
             if tag[1] or tag[4]:
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == name:
@@ -92,26 +108,65 @@ class Page:
                 given = tag[3] or tag[6]
                 attributes = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(given)} if given else {}
                 aside = hidden or name in HIDDEN or name in AROUND or self._is_around(name, attributes, stack)
+                within = stack[-1][3] if stack else 0
+                names = [n for a in ("class", "id", "role") for n in attributes.get(a, "").split()] if attributes and not aside else []
+                marks = [n for n in names if AROUND_NAMES.search(n)]
+                if name in ("article", "main"):
+                    if not marks and not aside:
+                        self._note_article(within)
+                elif marks and name not in ("html", "body"):
+                    within = self._add_doubt(marks[0].lower(), within, all(map(OTHER_TEXTS.search, names)))
                 own = stack[-1][1] if stack else 0
                 if name in CONTAINERS and not aside:
                     label = re.sub(r"\d+", "#", ".".join([name, *sorted(attributes.get("class", "").lower().split())]))
                     self.paths.append(f"{self.paths[own]}>{label}")
                     self.parents.append(own)
-                    named = any(AROUND_NAMES.search(attributes.get(a, "")) for a in ("class", "id", "role"))
-                    self.wholes.append(name if name in ("article", "main") and not named else "")
+                    self.wholes.append(name if name in ("article", "main") and not marks else "")
                     own = len(self.paths) - 1
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
                     at = end.end() if end else len(source)
                     continue
-                stack.append((name, own, aside))
-            container, hidden = (stack[-1][1], stack[-1][2]) if stack else (0, False)
+                stack.append((name, own, aside, within))
+            container, hidden, doubt = stack[-1][1:] if stack else (0, False, 0)
             if name == "a":
                 links = any(s[0] == "a" for s in stack)
         close_block()
+        return blocks
+
+    def _add_doubt(self, name: str, outer: int, other: bool) -> int:
+        self.doubts.append(Doubt(name, outer, OTHER_SHARE if other else SMALL_SHARE, self.doubts[outer].names | {name}))
+        return len(self.doubts) - 1
+
+    def _note_article(self, doubt: int) -> None:
+        while doubt and not self.doubts[doubt].holds_article:
+            self.doubts[doubt].holds_article = True
+            doubt = self.doubts[doubt].outer
+
+    def _keep(self, blocks: list[tuple[int, list[tuple[str, bool, int]]]]) -> None:
+        """Join the pieces of each block, less those of doubtful elements that hold
+        no article and, with all others of the same name, little of the text."""
+        dropped = [False]
+        if len(self.doubts) > 1:
+            sizes = [0] * len(self.doubts)
+            for _, pieces in blocks:
+                for text, linked, doubt in pieces:
+                    sizes[doubt] += 0 if linked else len(text.strip())
+            total, named = sum(sizes), Counter()
+            for doubt, size in zip(self.doubts, sizes):
+                for name in doubt.names if size else ():
+                    named[name] += size
+            for doubt in self.doubts[1:]:
+                dropped.append(dropped[doubt.outer] or (not doubt.holds_article and named[doubt.name] <= doubt.share * total))
+        for container, pieces in blocks:
+            kept = [p for p in pieces if not dropped[p[2]]]
+            text = "".join(p[0] for p in kept)
+            text = " ".join((html.unescape(text) if "&" in text else text).split())
+            if text:
+                self.blocks.append((container, text, sum(len(p[0]) for p in kept if p[1])))
 
     @staticmethod
-    def _close_open(stack: list[tuple[str, int, bool]], name: str) -> None:
+    def _close_open(stack: list[tuple[str, int, bool, int]], name: str) -> None:
         """A new paragraph, item or cell ends an unclosed one before it."""
         for k in range(len(stack) - 1, -1, -1):
             if stack[k][0] == name:
@@ -124,13 +179,7 @@ class Page:
     def _is_around(name: str, attributes: dict[str, str], stack: list) -> bool:
         if name == "header":
             return not any(s[0] in ("article", "main") for s in stack)
-        if not attributes:
-            return False
-        if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-            return True
-        if name in ("html", "body", "article", "main"):
-            return False
-        return any(AROUND_NAMES.search(attributes.get(a, "")) for a in ("class", "id", "role"))
+        return "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
     def best_path(self) -> str:
         """Path of the container with the article. Text outside links scores for
