@@ -100,9 +100,10 @@ def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int, int]]:
     step = 2 * index.budget[item] + 1
     band = np.floor_divide(diagonal, step)
     longest = int(lengths.max())
-    width = len(points) + 2 * longest + 4
+    # No band lies below -longest, so shifted ones are positive and below width.
+    shift, width = longest + 1, len(points) + 2 * longest + 4
     # Each place of the item counts once in a band, however often it is shared.
-    places = np.unique(((item * width + band + width // 2) * longest + index.at[entry])[:, None] + np.array([0, longest]))
+    places = np.unique(((item * width + band + shift) * longest + index.at[entry])[:, None] + np.array([0, longest]))
     codes, shared = np.unique(places // longest, return_counts=True)
     items = codes // width
     keep = shared >= least[items]
@@ -111,7 +112,7 @@ def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int, int]]:
         if i in best and best[i][2] == 0:
             continue
         k = int(index.budget[i])
-        low = (int(code) - int(i) * width - width // 2 - 1) * (2 * k + 1)
+        low = (int(code) - int(i) * width - shift - 1) * (2 * k + 1)
         found = align(index.points[i], points, low - k, low + 2 * (2 * k + 1) + k, k)
         if found and (i not in best or found[2] < best[i][2]):
             best[int(i)] = found
