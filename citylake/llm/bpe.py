@@ -8,6 +8,7 @@ around each join are encoded again, growing until both sides agree exactly.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,18 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def _has_long_run(text: str, size: int) -> bool:
+    """Whether ``size`` characters or more in a row are all white space or all not."""
+    if len(text) < size:
+        return False
+    words = [len(word) for word in text.split()]
+    if max(words, default=0) >= size:
+        return True
+    # Each gap between words takes one character at least; the rest may be one run.
+    spare = len(text) - sum(words) - len(words) + 2
+    return spare >= size and max(map(len, re.findall(r"\s+", text)), default=0) >= size
+
+
 class BytePairCodec:
     """Encodes and decodes as the tokenizer described by ``definition`` does
     (byte-level, no normaliser, no template)."""
@@ -61,7 +74,7 @@ class BytePairCodec:
         return ids + self._encode_plain(text[at:] if at else text)
 
     def _encode_plain(self, text: str) -> list[int]:
-        if len(text) < PIECE_BYTES // 4 or max(map(len, text.split()), default=0) < PIECE_BYTES // 4:
+        if not _has_long_run(text, PIECE_BYTES // 4):
             return self._core.encode_ordinary(text)
         return [i for piece in self._split.findall(text) for i in self.encode_piece(piece.encode())]
 

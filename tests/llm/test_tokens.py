@@ -40,6 +40,18 @@ def test_codec_agrees_with_the_tokenizers_library(definition, texts):
         assert codec.decode(ids).decode() == reference.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t", "\u3000", "\x1c "])
+def test_long_white_space(definition, space):
+    codec, reference = BytePairCodec(definition), Tokenizer.from_str(definition)
+    text = "a" + space * 9_000 + "b" + space * 400 + "c"
+    assert codec.encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_two_million_blanks(definition):
+    codec, text = BytePairCodec(definition), "a" + " " * 2_000_000 + "b"
+    assert codec.decode(codec.encode(text)).decode() == text
+
+
 def test_blocks_round_trip():
     random_ids = np.random.default_rng(1)
     for ids in ([], [7], [5] * 9, random_ids.integers(0, 70_000, 200_001), [0, 2**32 - 1]):
