@@ -23,6 +23,7 @@ NEXT = {START: "su", "s": "u", "u": "a", "a": "u"}
 FINAL = "ua"
 MERGE, INSERT, RELABEL, NAME = 2, 3, 5, 1  # NAME: give a role to a turn without one
 NEVER = 10**9
+OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
 
 
 def _way(state: str, role: str) -> str:
@@ -78,37 +79,50 @@ def repair(given: str, start: str = START, end: str | None = None) -> tuple[int,
     return total, turns[::-1], added
 
 
-def part_borders(parts: list[str]) -> list[tuple[str, str | None]]:
-    """The states in which each part of a long conversation starts and ends
-    under the cheapest repair of the whole."""
+def part_borders(parts: list[str], filled: list[str]) -> list[tuple[str, str | None, bool, bool]]:
+    """How each part of a long conversation lies in the cheapest repair of the
+    whole: the states in which it starts and ends, whether the turn open at its
+    start has text, and whether its last turn goes on in the next part.
+    ``filled`` has a "1" for every turn with text."""
     _, turns, _ = repair.__wrapped__("".join(parts))
-    borders, state, at = [], START, 0
-    for k, part in enumerate(parts):
+    borders, state, at, has_text = [], START, 0, False
+    for part, marks in zip(parts, filled):
+        before = has_text
+        for mark, (_, merged, _) in zip(marks, turns[at : at + len(part)]):
+            has_text = mark == "1" or (merged and has_text)
         at += len(part)
+        last = at == len(turns)
         end = turns[at - 1][2] if part else state
-        borders.append((state, end if k < len(parts) - 1 else None))
+        borders.append((state, None if last else end, before, not last and turns[at][1]))
         state = end
     return borders
 
 
-def render(given: str, texts: list[str], start: str = START, end: str | None = None) -> dict:
+def render(given: str, texts: list[str], start: str = START, end: str | None = None, before: bool = False, goes_on: bool = False) -> dict:
     """The repaired turns as marked text, and what the repair did. A marker
-    inside a turn's text is broken by blanks, so that it can't open a turn."""
+    inside a turn's text is broken by blanks, so that it can't open a turn.
+
+    If the first turn merges into one of an earlier part (which has text if
+    ``before``), it gets no opening marker and isn't counted again; if the last
+    one ``goes_on`` in the next part, it gets no closing marker."""
     cost, turns, added = repair(given, start, end)
-    out: list[list[str]] = []
+    continued = bool(turns) and turns[0][1]
+    out: list[list[str]] = [[start, ""]] if continued else []
     merged = relabelled = inserted = 0
     for letter, text, (way, joins, role) in zip(given, texts, turns):
         out += [[r, ""] for r in way]
         text = text.replace("<|im_", "<| im_")
-        if joins and out:
-            out[-1][1] += ("\n" if out[-1][1] and text else "") + text
+        if joins:
+            has_text = out[-1][1] or (before and continued and len(out) == 1)
+            out[-1][1] += ("\n" if has_text and text else "") + text
         else:
             out.append([role, text])
         merged, relabelled, inserted = merged + joins, relabelled + (letter != role), inserted + len(way)
     out += [[r, ""] for r in added]
+    marked = "".join(f"{OPEN.format(ROLES[r])}{text}{CLOSE}" for r, text in out)
     return {
-        "n_turns": len(out), "n_merged": merged, "n_relabelled": relabelled, "n_inserted": inserted + len(added), "cost": cost,
-        "text": "".join(f"<|im_start|>{ROLES[r]}\n{text}<|im_end|>\n" for r, text in out),
+        "n_turns": len(out) - continued, "n_merged": merged, "n_relabelled": relabelled, "n_inserted": inserted + len(added), "cost": cost,
+        "text": marked[len(OPEN.format(ROLES[start])) if continued else 0 : -len(CLOSE) if goes_on else None],
     }
 
 
@@ -119,8 +133,8 @@ def format_chats(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     ``turns`` has conv_id, turn, role, text. A conversation whose turn numbers
     reach ``part_turns`` comes in several rows (``part`` 0, 1, ...): the repair is
     that of the whole, for which only its role letters are brought together; the
-    texts never are. Where a part starts with a merge, the text continues in a
-    further turn of the same role. Turns are taken by number, then role and
+    texts never are. The parts' texts joined are that of the whole: a turn that
+    goes on over a border has its markers, and counts, where it opens. Turns are taken by number, then role and
     text; repeated rows are turns of their own and merge. A null or unknown role
     is given the cheapest one, a null text is empty, a null turn number comes
     first. An empty table gives an empty result. Further columns are not read.
@@ -134,26 +148,27 @@ def format_chats(turns: DataFrame, part_turns: int = 256) -> DataFrame:
 
     letters = turns.select("conv_id", part.alias("part"), F.struct("turn", letter.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("row"))
     long_ones = letters.groupBy("conv_id").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("most > least").select("conv_id")
-    strings = grouped.join(long_ones, "conv_id", "left_semi").select("conv_id", F.struct("part", F.concat_ws("", "rows.role").alias("given")).alias("p"))
+    filled = F.concat_ws("", F.transform("rows.text", lambda t: F.when(t == "", "0").otherwise("1")))
+    strings = grouped.join(long_ones, "conv_id", "left_semi").select("conv_id", F.struct("part", F.concat_ws("", "rows.role").alias("given"), filled.alias("filled")).alias("p"))
     whole = strings.groupBy("conv_id").agg(F.sort_array(F.collect_list("p")).alias("parts"))
 
     def borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for conv, parts in zip(batch["conv_id"], batch["parts"]):
-                found = part_borders([p["given"] for p in parts])
-                out += [(conv, p["part"], s, e) for p, (s, e) in zip(parts, found)]
-            yield pd.DataFrame(out, columns=["conv_id", "part", "start", "end"])
+                found = part_borders([p["given"] for p in parts], [p["filled"] for p in parts])
+                out += [(conv, p["part"], *border) for p, border in zip(parts, found)]
+            yield pd.DataFrame(out, columns=["conv_id", "part", "start", "end", "before", "goes_on"])
 
     kind = turns.schema["conv_id"].dataType.simpleString()
-    states = whole.mapInPandas(borders, f"conv_id {kind}, part long, start string, end string")
-    ready = shown.join(states, ["conv_id", "part"], "left").withColumn("long", F.col("start").isNotNull())
+    states = whole.mapInPandas(borders, f"conv_id {kind}, part long, start string, end string, before boolean, goes_on boolean")
+    ready = shown.join(states, ["conv_id", "part"], "left").withColumn("long", F.col("start").isNotNull()).na.fill(False, ["before", "goes_on"])
 
     def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                render(given, list(texts), start if long else START, end if long and end else None)
-                for given, texts, start, end, long in zip(batch["given"], batch["texts"], batch["start"], batch["end"], batch["long"])
+                render(given, list(texts), start if long else START, end if long and end else None, before, goes_on)
+                for given, texts, start, end, long, before, goes_on in zip(*(batch[c] for c in ("given", "texts", "start", "end", "long", "before", "goes_on")))
             ]
             columns = ["n_turns", "n_merged", "n_relabelled", "n_inserted", "cost", "text"]
             yield pd.concat([batch[["conv_id", "part"]].reset_index(drop=True), pd.DataFrame(found, columns=columns)], axis=1)
