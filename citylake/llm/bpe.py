@@ -26,7 +26,7 @@ PIECE_BYTES = 4096
 _loaded: dict[int, "BytePairCodec"] = {}
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Vocabulary files write every byte as one visible character: printable
     Latin-1 stands for itself, the other bytes follow from U+0100 on."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -52,7 +52,7 @@ class BytePairCodec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = {token: i for token, i in spec["model"]["vocab"].items() if token not in self.special}
         merged = [vocab[m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in spec["model"]["merges"]]

@@ -18,11 +18,14 @@ from citylake.llm.decontaminate import find_benchmark_passages
 from citylake.llm.html_extract import extract_main_text
 from citylake.llm.language_id import identify_language, train_language_model
 from citylake.llm.pii import KINDS, find_personal_data, span_list, train_pii_model
+from citylake.llm.prefix_trie import NODE, list_digests, prefix_trie
 from citylake.llm.quality import score_quality, train_quality_model
+from citylake.llm.sentence_pieces import encode_pieces, read_model
 from citylake.llm.sharding import assign_shards
 from citylake.llm.simhash import near_duplicates
 from citylake.llm.tables import table
 from citylake.llm.token_files import summarize_token_files, write_token_files
+from citylake.llm.tokenizer_alignment import align_documents, link_support
 from citylake.session import new_run_root
 
 
@@ -31,6 +34,11 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> str:
     return read_definition(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def pieces(path: str | None = None) -> bytes:
+    """The piece model's file."""
+    return read_model(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, as one marked text."""
     return format_chats(table(spark, data_dir, "conversations"))
@@ -102,3 +110,28 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_root(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), vocabulary(spark), path)
     return summarize_token_files(spark, path)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and of the piece vocabulary lie over each
+    other in every document, and how common their links are in all documents."""
+    found = align_documents(table(spark, data_dir, "documents"), vocabulary(spark), pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return link_support(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations: how many share it, what
+    follows it, the text bytes that sharing saves, and which of them end there."""
+    trie = prefix_trie(turns, conversations)
+    ended = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    columns = ["conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), ended]
+    return trie.nodes.join(list_digests(trie.ends, NODE, "conv_id"), NODE, "left").select(*columns)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, its end id included, and
+    a digest of the text decoded from them."""
+    found = encode_pieces(table(spark, data_dir, "documents"), pieces())
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
