@@ -10,9 +10,7 @@ groups, and every two tokens of a group are linked.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +28,42 @@ BATCH_TEXTS = 256
 #: The links broadcast are those found in at least this part of all documents'
 #: links, so there are never more than this number of them.
 COMMON_LINKS = 1 << 18
+SMALL_GROUP = 256
+JOINED_WORDS = 128
+#: What follows an id: another of its side, the other side, a group, a word.
+MARKS = [",", "|", ";", "\n"]
 LINKS = "array<struct<a:int,b:int,times:bigint>>"
 _loaded: dict[int, "Aligner"] = {}
 
 
-def byte_ends(spans: Sequence[tuple[int, int]], sizes: Sequence[int]) -> list[int]:
-    """Where each token ends, in bytes. ``spans`` are the tokenizer's own, taken
-    as they are where a token's span is not empty and the next begins behind it;
-    other tokens share a character and end ``sizes`` bytes after the last one."""
-    ends, at = [], 0
-    for k, (start, end) in enumerate(spans):
-        exact = end > start and (k + 1 == len(spans) or spans[k + 1][0] >= end)
-        at = end if exact else at + sizes[k]
-        ends.append(at)
-    return ends
-
-
-def groups(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> list[tuple[Sequence[int], Sequence[int]]]:
-    """Tokens of both sides between the ends that they have in common."""
-    found, i, j = [], 0, 0
-    common = set(a_ends).intersection(b_ends)
-    b_cuts = [k + 1 for k, end in enumerate(b_ends) if end in common]
-    for cut, b_cut in zip((k + 1 for k, end in enumerate(a_ends) if end in common), b_cuts):
-        found.append((a[i:cut], b[j:b_cut]))
-        i, j = cut, b_cut
-    return found
+def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends, in bytes. ``starts`` and ``ends`` are the tokenizer's
+    own spans, taken as they are where a span is not empty and the next begins
+    behind it. Other tokens share a character; they are counted on from the last
+    such end by the ``sizes`` in bytes of what they stand for."""
+    exact = (ends > starts) & (np.append(starts[1:], ends[-1:]) >= ends)
+    last = np.maximum.accumulate(np.where(exact, np.arange(len(ends)), -1))
+    before = np.concatenate(([0], np.cumsum(sizes)))
+    return np.where(last < 0, 0, ends[last]) + before[1:] - before[last + 1]
+
+
+def linked(a: np.ndarray, a_cut: np.ndarray, b: np.ndarray, b_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (code of two linked ids, how often), and how many rows each group has.
+    Groups lie between consecutive cuts. Small ones give a row for every two
+    tokens, large ones a row for every two different ids."""
+    n_a, n_b = np.diff(a_cut), np.diff(b_cut)
+    size = np.where(n_a * n_b <= SMALL_GROUP, n_a * n_b, 0)
+    group = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
+    codes = a[a_cut[group] + place // n_b[group]] << 32 | b[b_cut[group] + place % n_b[group]]
+    rows = np.stack((codes, np.ones_like(codes)), axis=1)
+    for g in np.flatnonzero(n_a * n_b > SMALL_GROUP):
+        x, n = np.unique(a[a_cut[g] : a_cut[g + 1]], return_counts=True)
+        y, m = np.unique(b[b_cut[g] : b_cut[g + 1]], return_counts=True)
+        own = np.stack(((x[:, None] << 32 | y).ravel(), np.outer(n, m).ravel()), axis=1)
+        rows = np.insert(rows, size[:g].sum(), own, axis=0)
+        size[g] = len(own)
+    return rows, size
 
 
 class Aligner:
@@ -73,45 +82,61 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=model)
         letters = byte_letters()
-        size = self._a.get_vocab_size()
-        self._a_bytes = [bytes(letters[c] for c in self._a.id_to_token(i) if c in letters) for i in range(size)]
-        ids = range(self._b.get_piece_size())
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in zip(ids, map(self._b.id_to_piece, ids))]
+        n_a, n_b = self._a.get_vocab_size(), self._b.get_piece_size()
+        pieces = [self._b.id_to_piece(i) for i in range(n_b)]
+        self._a_bytes = [bytes(letters[c] for c in self._a.id_to_token(i) if c in letters) for i in range(n_a)]
+        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
+        self._a_sizes, self._b_sizes = (np.fromiter(map(len, x), np.int64) for x in (self._a_bytes, self._b_bytes))
+        self._shown = np.array([[f"{i}{mark}" for i in range(max(n_a, n_b))] for mark in MARKS], object)
         self._table = WordTable(self._align_words)
 
     def _align_words(self, words: list[str]) -> list[tuple | None]:
         """(tokens of each side, groups, their text, links) of each word, which
-        starts with a blank; None if a side's bytes aren't the word's."""
-        left = self._a.encode_batch(words, add_special_tokens=False)
-        right = self._b.encode([word[1:] for word in words], return_type="proto", num_threads=1)
-        blank = [self._b.piece_to_id(BLANK)]
-        found: list[tuple | None] = []
-        for word, a, b in zip(words, left, right):
-            pieces = list(b.pieces)
-            b_ids = [p.id for p in pieces] or blank
-            found.append(self._align(word, a.ids, a.offsets, b_ids, [(p.begin + (k > 0), p.end + 1) for k, p in enumerate(pieces)] or [(0, 1)]))
-        return found
-
-    def _align(self, word: str, a: list[int], a_spans: list[tuple[int, int]], b: list[int], b_spans: list[tuple[int, int]]) -> tuple | None:
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        whole = word.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+        starts with a blank; None if a side's bytes aren't the word's.
+
+        Words that end in neither white space nor a blank's stand-in are the same
+        alone as one after the other, so many are tokenised as one text."""
+        joined = [w for w in words if BLANK not in w and not w[-1].isspace()]
+        found: dict[str, tuple] = {}
+        for lo in range(0, len(joined), JOINED_WORDS):
+            part = joined[lo : lo + JOINED_WORDS]
+            found.update(zip(part, self._align(part) or []))
+        return [found[w] if w in found else (self._align([w]) or [None])[0] for w in words]
+
+    def _align(self, words: list[str]) -> list[tuple] | None:
+        text = "".join(words)
+        data = text.encode()
+        left = self._a.encode(text, add_special_tokens=False)
+        a, spans = np.array(left.ids, np.int64), np.array(left.offsets, np.int64)
+        pieces = [(p.id, p.begin + 1, p.end + 1) for p in self._b.encode(text[1:], return_type="proto").pieces] or [(self._b.piece_to_id(BLANK), 0, 1)]
+        b, starts, ends = np.array(pieces, np.int64).T
+        starts[0] = 0
+        if b"".join(map(self._a_bytes.__getitem__, left.ids)) != data or b"".join([self._b_bytes[p[0]] for p in pieces]) != data:
             return None
-        if len(whole) != len(word):
-            place = [0, *accumulate(len(c.encode()) for c in word)]
-            a_spans = [(place[s], place[e]) for s, e in a_spans]
-        cut = groups(a, byte_ends(a_spans, list(map(len, a_parts))), b, byte_ends(b_spans, list(map(len, b_parts))))
-        links: Counter = Counter()
-        for x, y in cut:
-            if len(x) == len(y) == 1:
-                links[x[0], y[0]] += 1
-            else:
-                many = Counter(y)
-                for i, n in Counter(x).items():
-                    for j, m in many.items():
-                        links[i, j] += n * m
-        text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut)
-        return len(a), len(b), len(cut), text, np.array([(i, j, n) for (i, j), n in links.items()], np.int64).tobytes()
+        if len(data) != len(text):
+            first = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+            spans = np.append(first, len(data))[spans]
+        a_ends, b_ends = byte_ends(spans[:, 0], spans[:, 1], self._a_sizes[a]), byte_ends(starts, ends, self._b_sizes[b])
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        a_cut, b_cut = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (a_last, b_last))
+        # Words end with a group: the number of groups up to each word's end.
+        word_cut = np.searchsorted(a_ends[a_last], np.cumsum([len(w.encode()) for w in words]), "right")
+        links, size = linked(a, a_cut, b, b_cut)
+        link_cut = np.concatenate(([0], np.cumsum(size)))[word_cut].tolist()
+        shown = self._listed(a, a_last, a_cut, b, b_last, b_cut, word_cut)
+        counts = [np.diff(c, prepend=0).tolist() for c in (a_cut[word_cut], b_cut[word_cut], word_cut)]
+        packed = links.tobytes()
+        return list(zip(*counts, shown, [packed[16 * s : 16 * e] for s, e in zip([0, *link_cut], link_cut)]))
+
+    def _listed(self, a: np.ndarray, a_last: np.ndarray, a_cut: np.ndarray, b: np.ndarray, b_last: np.ndarray, b_cut: np.ndarray, word_cut: np.ndarray) -> list[str]:
+        """The groups of each word as text: ids with the mark that follows them."""
+        a_group, b_group = (np.cumsum(last) - last for last in (a_last, b_last))
+        mark = b_last.astype(np.int64) * MARKS.index(";")
+        mark[b_cut[word_cut] - 1] = MARKS.index("\n")
+        out = np.empty(len(a) + len(b), object)
+        out[np.arange(len(a)) + b_cut[a_group]] = self._shown[a_last * MARKS.index("|"), a]
+        out[np.arange(len(b)) + a_cut[b_group + 1]] = self._shown[mark, b]
+        return "".join(out.tolist()).split("\n")[:-1]
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, int, str, np.ndarray]]:
         """(tokens of each side, groups, their text, links as rows of two ids and
@@ -124,18 +149,20 @@ class Aligner:
                 parts[number] = []
                 continue
             a, b, n, shown, links = zip(*found)
-            parts[number].append((sum(a), sum(b), sum(n), ";".join(shown), _added([np.frombuffer(b"".join(links), np.int64).reshape(-1, 3)])))
-        return [(*(sum(p[k] for p in part) for k in range(3)), ";".join(p[3] for p in part), _added([p[4] for p in part])) for part in parts]
-
-
-def _added(links: list[np.ndarray]) -> np.ndarray:
-    """Links with the numbers of equal ones added up."""
-    if not links:
-        return np.zeros((0, 3), np.int64)
-    rows = np.concatenate(links) if len(links) > 1 else links[0]
-    code, place = np.unique(rows[:, 0] << 32 | rows[:, 1], return_inverse=True)
-    times = np.bincount(place, rows[:, 2], len(code)).astype(np.int64)
-    return np.stack((code >> 32, code & 0xFFFFFFFF, times), axis=1)
+            parts[number].append((sum(a), sum(b), sum(n), ";".join(shown), _added([b"".join(links)])))
+        return [(*(sum(p[k] for p in part) for k in range(3)), ";".join(p[3] for p in part), _pairs([p[4] for p in part])) for part in parts]
+
+
+def _added(links: list[bytes]) -> bytes:
+    """Rows of (code, how often) with those of equal codes added up."""
+    rows = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2)
+    code, place = np.unique(rows[:, 0], return_inverse=True)
+    return np.stack((code, np.bincount(place, rows[:, 1], len(code)).astype(np.int64)), axis=1).tobytes()
+
+
+def _pairs(links: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(_added(links) if len(links) > 1 else b"".join(links), np.int64).reshape(-1, 2)
+    return np.stack((rows[:, 0] >> 32, rows[:, 0] & 0xFFFFFFFF, rows[:, 1]), axis=1)
 
 
 def load_aligner(definition: str, model: bytes) -> Aligner:

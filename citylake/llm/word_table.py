@@ -37,12 +37,13 @@ def stretches(text: str, size: int = STRETCH_CHARS) -> Iterator[list[str]]:
 
 class WordTable:
     """What ``find`` gives for distinct words, each asked for once while it is
-    remembered. The table starts anew when it has grown large, so its memory is
-    bounded whatever the texts hold."""
+    remembered. When half of ``TABLE_CHARS`` is full, words not met since the last
+    time are forgotten, so memory is bounded whatever the texts hold."""
 
     def __init__(self, find: Callable[[list[str]], Sequence]):
         self._find = find
         self._known: dict[str, object] = {}
+        self._older: dict[str, object] = {}
         self._size = 0
 
     def look_up(self, texts: list[str | None]) -> Iterator[tuple[int, list]]:
@@ -61,11 +62,14 @@ class WordTable:
         yield from self._resolve(group)
 
     def _resolve(self, group: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list]]:
-        if self._size > TABLE_CHARS:
-            self._known, self._size = {}, 0
-        new = list({word for _, part in group for word in part}.difference(self._known))
+        if 2 * self._size > TABLE_CHARS:
+            self._known, self._older, self._size = {}, self._known, 0
+        unmet = set().union(*(part for _, part in group)).difference(self._known)
+        again = unmet.intersection(self._older)
+        new = list(unmet.difference(again))
+        self._known.update((word, self._older[word]) for word in again)
         if new:
             self._known.update(zip(new, self._find(new)))
-            self._size += sum(map(len, new)) + ENTRY_CHARS * len(new)
+        self._size += sum(map(len, unmet)) + ENTRY_CHARS * len(unmet)
         for number, part in group:
-            yield number, [self._known[word] for word in part]
+            yield number, list(map(self._known.__getitem__, part))

@@ -4,13 +4,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from citylake.llm.bpe import byte_letters
 from citylake.llm.sentence_pieces import read_model
-from citylake.llm.tokenizer_alignment import Aligner, align_documents, byte_ends, link_support
+from citylake.llm.tokenizer_alignment import Aligner, align_documents, byte_ends, link_support, linked
 
 #: Pieces of invented texts that meet blanks, markers and characters of several bytes.
 PARTS = ["a", "the", "ing", "é", "世界", " ", "  ", " ", "\n", "\t", "\xa0", "　", "\x1c", "🙂", "🙃", "፨", "</s>", "<|endoftext|>", "1234", "!!", "ﬁ", "é"]
@@ -64,8 +65,25 @@ def whole_text(definition, model):
 
 
 def test_shared_characters_end_by_their_bytes():
-    assert byte_ends([(0, 2), (2, 6), (2, 6), (6, 7)], [2, 3, 1, 1]) == [2, 5, 6, 7]
-    assert byte_ends([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1]) == [1, 2, 3, 4]
+    for spans, sizes, ends in (
+        ([(0, 2), (2, 6), (2, 6), (6, 7)], [2, 3, 1, 1], [2, 5, 6, 7]),
+        ([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1], [1, 2, 3, 4]),
+        ([(0, 3), (0, 3), (3, 4)], [1, 2, 1], [1, 3, 4]),
+    ):
+        assert byte_ends(*np.array(spans).T, np.array(sizes)).tolist() == ends
+
+
+def test_large_groups_link_every_two_tokens():
+    random_ids = np.random.default_rng(2)
+    a, b = random_ids.integers(0, 9, 120), random_ids.integers(0, 9, 90)
+    a_cut, b_cut = np.array([0, 2, 60, 61, 120]), np.array([0, 3, 40, 41, 90])
+    rows, size = linked(a, a_cut, b, b_cut)
+    for g, found in enumerate(np.split(rows, np.cumsum(size)[:-1])):
+        expected = Counter((i, j) for i in a[a_cut[g] : a_cut[g + 1]].tolist() for j in b[b_cut[g] : b_cut[g + 1]].tolist())
+        total = Counter()
+        for code, n in found.tolist():
+            total[code >> 32, code & 0xFFFFFFFF] += n
+        assert total == expected
 
 
 def test_groups_equal_those_of_whole_texts(vocabularies, texts):
