@@ -19,6 +19,7 @@ from citylake.operators.quality import survivors
 # few hundred rows, weather one row per hour and air quality one per county
 # and hour, far below this.
 BROADCAST_ROW_LIMIT = 2_000_000
+SPREAD = 16
 
 WEATHER_VALUES = ("temp", "rhum", "prcp", "snwd", "wdir", "wspd", "cldc", "coco")
 
@@ -37,6 +38,15 @@ def bounded_broadcast(dim: DataFrame, row_bound: int | None, limit: int = BROADC
     return dim
 
 
+def spread_join(rows: DataFrame, dim: DataFrame, keys: list[str], tasks: int = SPREAD) -> DataFrame:
+    """Left join to a large dimension by shuffle, the rows of every key dealt out
+    over up to ``tasks`` tasks, so that a hot key doesn't fill one. The dimension
+    is repeated as often and must be small beside ``rows``."""
+    repeated = dim.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int"))
+    return dealt.join(repeated, [*keys, "_slice"], "left").drop("_slice")
+
+
 def as_role(dimension: DataFrame, role: str, columns=("location_id", "zone", "county")) -> DataFrame:
     """A dimension as seen in one role: ``columns``, each named for the role."""
     return dimension.select(*(F.col(c).alias(f"{role}_{c}") for c in columns))
@@ -74,18 +84,28 @@ def one_reading_per_hour(air: DataFrame, latest: bool = False) -> DataFrame:
     return best.select("county", "hour", "measurement")
 
 
-def join_air_quality(trips: DataFrame, air_hourly: DataFrame, row_bound: int | None = None) -> DataFrame:
+def join_air_quality(trips: DataFrame, air_hourly: DataFrame, row_bound: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``measurement`` (and any further reading columns) from the reading
     of the pickup county and pickup hour; county text must match exactly.
     ``air_hourly`` has one row per county and hour, as made by
-    :func:`one_reading_per_hour`."""
+    :func:`one_reading_per_hour`.
+
+    ``row_bound`` bounds its rows, such as the number of raw readings. If that is
+    too many to broadcast, the hourly readings themselves are counted, which are
+    far fewer with many sites a county. Only if they are still too many are the
+    trips shuffled, those of a busy county and hour over several tasks."""
     values = [c for c in air_hourly.columns if c not in ("county", "hour")]
     right = air_hourly.select(
         F.col("county").alias("pu_county"), F.col("hour").alias("_pu_hour"), *values
     )
     if "_pu_hour" not in trips.columns:
         trips = trips.withColumn("_pu_hour", hour_floor("pu_datetime"))
-    return trips.join(bounded_broadcast(right, row_bound), ["pu_county", "_pu_hour"], "left")
+    keys = ["pu_county", "_pu_hour"]
+    if row_bound is not None and row_bound > limit:
+        row_bound = air_hourly.count()
+        if row_bound > limit:
+            return spread_join(trips, right, keys)
+    return trips.join(bounded_broadcast(right, row_bound, limit), keys, "left")
 
 
 def join_weather(trips: DataFrame, weather: DataFrame, row_bound: int | None = None, columns=WEATHER_VALUES) -> DataFrame:

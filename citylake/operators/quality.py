@@ -177,32 +177,13 @@ def validation_report(df: DataFrame, contract: TableContract, table_name: str |
     aggs = [F.count(F.lit(1)).alias("n")] + [
         F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)
     ]
-    counts = df.agg(*aggs)
-    empty = counts.filter(F.col("n") == 0).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.lit("empty").alias("issue"),
-        F.lit(0).cast("bigint").alias("rows"),
-    )
-    parts = [empty]
-    if required:
-        pairs = ", ".join(f"'{c}', null_{i}" for i, c in enumerate(required))
-        nulls = counts.selectExpr(f"stack({len(required)}, {pairs}) as (column_name, rows)").filter(
-            F.col("rows") > 0
-        )
-        parts.append(
-            nulls.select(
-                F.lit(table_name).alias("table_name"),
-                F.col("column_name"),
-                F.lit("null_in_required").alias("issue"),
-                F.col("rows").cast("bigint"),
-            )
-        )
-    parts.append(spark.createDataFrame(schema_issues, REPORT_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = [F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("empty").alias("issue"), F.lit(0).cast("bigint").alias("rows"), (F.col("n") == 0).alias("found"))]
+    for i, c in enumerate(required):
+        n = F.col(f"null_{i}")
+        found.append(F.struct(F.lit(c).alias("column_name"), F.lit("null_in_required").alias("issue"), n.alias("rows"), (n > 0).alias("found")))
+    # One aggregate row, made long in one step, so that the data is read once.
+    issues = df.agg(*aggs).select(F.inline(F.array(*found))).filter("found").select(F.lit(table_name).alias("table_name"), "column_name", "issue", "rows")
+    return issues.unionByName(spark.createDataFrame(schema_issues, REPORT_SCHEMA))
 
 
 def check_counts(df: DataFrame, contract: TableContract, table_name: str | None = None) -> DataFrame:

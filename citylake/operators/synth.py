@@ -9,6 +9,7 @@ DataFrames joined on a drawn index rather than lists on the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,58 +112,43 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: distinct count (null counting as one) for string
     and integer columns; mean, sample stddev, min and max for fractions;
     min and max for timestamps.  Repeated rows count as often as they
-    occur."""
-    spark = df.sparkSession
+    occur.  The source is read twice at most: for the distinct values, and for
+    all other figures at once."""
     kinds = {f.name: _kind(f.dataType) for f in df.schema.fields}
     bad = [n for n, k in kinds.items() if k is None]
     if bad:
         raise ValueError(f"cannot profile columns of other types: {bad}")
+    fields = {f.name: f.dataType.simpleString() for f in PROFILE_SCHEMA}
+    parts, aggs, rows = [], [], []
+    for i, (c, kind) in enumerate(kinds.items()):
+        found = {}
+        if kind == "numeric":
+            v = F.col(c).cast("double")
+            found = {"mean": F.avg(v), "stddev": F.stddev_samp(v), "min_value": F.min(v), "max_value": F.max(v)}
+        elif kind == "time":
+            found = {"min_time": F.min(c).cast("timestamp_ntz"), "max_time": F.max(c).cast("timestamp_ntz")}
+        if found:
+            aggs += [value.alias(f"{name}_{i}") for name, value in found.items()]
+            given = {"column_name": F.lit(c), "kind": F.lit(kind), **{name: F.col(f"{name}_{i}") for name in found}}
+            rows.append(F.struct(*(given.get(name, F.lit(None)).cast(t).alias(name) for name, t in fields.items())))
+    if rows:
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
     cats = [c for c, k in kinds.items() if k == "categorical"]
-    nums = [c for c, k in kinds.items() if k == "numeric"]
-    times = [c for c, k in kinds.items() if k == "time"]
-    aggs = []
-    for i, c in enumerate(nums):
-        v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"mean_{i}"), F.stddev_samp(v).alias(f"std_{i}"),
-                 F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}")]
-    for i, c in enumerate(times):
-        aggs += [F.min(c).cast("timestamp_ntz").alias(f"tmin_{i}"), F.max(c).cast("timestamp_ntz").alias(f"tmax_{i}")]
-    parts = []
-    if aggs:
-        stats = df.agg(*aggs)
-        for i, c in enumerate(nums):
-            parts.append(stats.select(
-                F.lit(c).alias("column_name"), F.lit("numeric").alias("kind"), F.lit(None).cast("bigint").alias("distinct_count"),
-                F.col(f"mean_{i}").alias("mean"), F.col(f"std_{i}").alias("stddev"),
-                F.col(f"min_{i}").alias("min_value"), F.col(f"max_{i}").alias("max_value"),
-                F.lit(None).cast("timestamp_ntz").alias("min_time"), F.lit(None).cast("timestamp_ntz").alias("max_time"),
-            ))
-        for i, c in enumerate(times):
-            parts.append(stats.select(
-                F.lit(c).alias("column_name"), F.lit("time").alias("kind"), F.lit(None).cast("bigint").alias("distinct_count"),
-                *[F.lit(None).cast("double").alias(n) for n in ("mean", "stddev", "min_value", "max_value")],
-                F.col(f"tmin_{i}").alias("min_time"), F.col(f"tmax_{i}").alias("max_time"),
-            ))
     if cats:
-        counts = distinct_values(df, cats).groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
-        parts.append(counts.select(
-            "column_name", F.lit("categorical").alias("kind"), "distinct_count",
-            *[F.lit(None).cast("double").alias(n) for n in ("mean", "stddev", "min_value", "max_value")],
-            F.lit(None).cast("timestamp_ntz").alias("min_time"), F.lit(None).cast("timestamp_ntz").alias("max_time"),
-        ))
+        counts = distinct_values(df, cats).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        given = {"column_name": F.col("column_name"), "kind": F.lit("categorical"), "distinct_count": F.col("distinct_count")}
+        parts.append(counts.select(*(given.get(name, F.lit(None)).cast(t).alias(name) for name, t in fields.items())))
     if not parts:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def draw_categoricals(batch: DataFrame, pools: DataFrame, sizes: dict, seed: int, types: dict) -> DataFrame:
+def draw_categoricals(batch: DataFrame, pools: DataFrame, seed: int, types: dict) -> DataFrame:
     """Add one column per pool, each drawn uniformly over that column's
     distinct values (not by frequency) by joining its pool on a drawn
-    index.  Pools are broadcast when their known size allows."""
-    for c, k in sizes.items():
+    index.  Pools are broadcast when their counted size allows."""
+    sizes = {r["column_name"]: r["n"] for r in pools.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for c, k in sorted(sizes.items()):
         idx = F.floor(uniform(seed, c, F.col("id")) * F.lit(k)).cast("bigint")
         pool = pools.filter(F.col("column_name") == c).select(
             F.col("idx").alias(f"_idx_{c}"), F.col("value").cast(types.get(c, "string")).alias(c)
@@ -171,18 +157,40 @@ def draw_categoricals(batch: DataFrame, pools: DataFrame, sizes: dict, seed: int
     return batch
 
 
-def hash_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Rows whose content hash falls below ``fraction``: each row is taken
-    at most once, and the same seed takes the same rows whatever the
-    partitioning."""
-    h = F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns]), F.lit(1_000_000))
-    return df.filter(h < F.lit(int(round(fraction * 1_000_000))))
+COPIES = 1 << 16
+
+
+def sample_copies(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """About ``fraction`` of the rows.  Equal rows are counted, and each of the
+    copies is drawn on its own by the hash of (seed, content, number of the
+    copy): a row is taken at most as often as it occurs, its copies are neither
+    all taken nor all left out, and a seed takes the same rows whatever the
+    partitioning.
+
+    A row with very many copies is counted before it is shuffled.  Its copies are
+    then dealt out ``COPIES`` at a time, so no task draws for all of them."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Named by position, so that no column of the table can clash with the count.
+    rows = df.select(*(c.alias(f"c{i}") for i, c in enumerate(columns)))
+    names = rows.columns
+    counted = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    steps = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(COPIES)))
+    few = counted.where(F.col("n") <= COPIES).withColumn("at", F.lit(0).cast("long"))
+    many = counted.where(F.col("n") > COPIES).withColumn("at", steps).repartition(*names, "at")
+    limit = F.lit(int(round(fraction * 1_000_000)))
+
+    def taken(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(int(seed)), *names, copy), F.lit(1_000_000)) < limit
+
+    copies = F.sequence(F.col("at") + 1, F.least(F.col("n"), F.col("at") + COPIES))
+    drawn = few.unionByName(many).withColumn("copy", F.explode(F.filter(copies, taken)))
+    return drawn.select(*(F.col(n).alias(c) for n, c in zip(names, df.columns)))
 
 
 def inject_duplicates(batch: DataFrame, original: DataFrame, fraction: float = 0.02, seed: int = 42) -> DataFrame:
     """The batch plus a seeded sample of about ``fraction`` of the original
     rows, unchanged."""
-    return batch.unionByName(hash_sample(original, fraction, seed).select(*batch.columns))
+    return batch.unionByName(sample_copies(original, fraction, seed).select(*batch.columns))
 
 
 def hourly_sequence(spark: SparkSession, start, n: int) -> DataFrame:

@@ -71,11 +71,11 @@ def compact_partitions(store: TableStore, name: str, target_bytes: int = 128 <<
         return partition_files(store.read(name, with_load_version=True), column)
 
     # One row per partition: the list is as long as the table has partitions.
-    before = state().withColumn("due", F.ceil(F.greatest(F.col("bytes"), F.lit(1)) / target_bytes)).collect()
+    before = state().withColumn("value", partition_text(column)).withColumn("due", F.ceil(F.greatest(F.col("bytes"), F.lit(1)) / target_bytes)).collect()
     merge = [r for r in before if r.files > r.due and (r.due == 1 or r.loads > 1)]
     spark = store.spark
     if merge:
-        due = spark.createDataFrame([("" if r[0] is None else str(r[0]), r.due) for r in merge], "_value string, _due long")
+        due = spark.createDataFrame([(r.value, r.due) for r in merge], "_value string, _due long")
         values = [r[0] for r in due.select("_value").collect()]
         rows = store.read(name, partitions=values)
         columns = rows.columns

@@ -33,7 +33,7 @@ from citylake.sources.readers import (
     RawTables,
     WEATHER_MEASURES,
 )
-from citylake.sources.sinks import export_csv, export_parquet
+from citylake.sources.sinks import export_csv, export_parquet, read_csv_export
 from citylake.store import TableStore
 
 SEED = 42
@@ -91,6 +91,14 @@ def _normal_column(seed, name, stats):
     return clipped_normal(seed, name, F.col("id"), mean, std or 0.0, lo, hi)
 
 
+def _stored_pools(raw: DataFrame, columns) -> DataFrame:
+    """The value pools of ``columns``, stored once: every drawn column reads its
+    own from there instead of the whole source."""
+    store = TableStore.fresh(raw.sparkSession, "value-pools")
+    store.write("pools", value_pools(raw, list(columns)), partition_by="column_name")
+    return store.read("pools")
+
+
 def generate_trip_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1, duplicate_fraction: float = 0.02) -> DataFrame:
     """A synthetic raw trip batch of round(fraction x rows) new rows plus a
     seeded ~2% replay of original rows; same columns and types as ``raw``."""
@@ -104,8 +112,7 @@ def generate_trip_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
     ).collect()[0]
     n = share_of(summary["n"], fraction)
     stats = _numeric_stats(raw, TRIP_MEASURES)
-    sizes = {r.column_name: r.distinct_count for r in profile_columns(raw.select(*TRIP_CATEGORIES)).collect()}
-    pools = value_pools(raw, list(TRIP_CATEGORIES))
+    pools = _stored_pools(raw, TRIP_CATEGORIES)
     types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
     batch = spark.range(n)
     if summary["lo"] is not None:
@@ -121,7 +128,7 @@ def generate_trip_batch(raw: DataFrame, seed: int = SEED, fraction: float = 0.1,
             "tpep_dropoff_datetime", F.lit(None).cast("timestamp_ntz"))
     for c in TRIP_MEASURES:
         batch = batch.withColumn(c, _normal_column(seed, c, stats[c]))
-    batch = draw_categoricals(batch, pools, sizes, seed, types)
+    batch = draw_categoricals(batch, pools, seed, types)
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TRIP_SCHEMA.fields if f.name in raw.columns])
     return add_duplicates(batch, raw, duplicate_fraction, seed)
 
@@ -138,8 +145,7 @@ def generate_weather_batch(raw: DataFrame, seed: int = SEED, start: dt.datetime
         latest = summary["latest"] or dt.datetime(1970, 1, 1)
         start = dt.datetime(latest.year, latest.month, latest.day)
     stats = _numeric_stats(raw, WEATHER_NORMALS)
-    sizes = {r.column_name: r.distinct_count for r in profile_columns(raw.select(*WEATHER_CATEGORIES)).collect()}
-    pools = value_pools(raw, list(WEATHER_CATEGORIES))
+    pools = _stored_pools(raw, WEATHER_CATEGORIES)
     batch = hourly_sequence(spark, start, n).withColumnRenamed("hour", "_t").select(
         "id",
         F.year("_t").cast("string").alias("year"),
@@ -150,7 +156,7 @@ def generate_weather_batch(raw: DataFrame, seed: int = SEED, start: dt.datetime
     for c in WEATHER_NORMALS:
         batch = batch.withColumn(c, _normal_column(seed, c, stats[c]).cast("string"))
     batch = batch.withColumn("snwd", F.lit("0"))
-    batch = draw_categoricals(batch, pools, sizes, seed, {})
+    batch = draw_categoricals(batch, pools, seed, {})
     humidity = F.least(F.lit(100), F.greatest(F.lit(20), lenient_int("rhum")))
     batch = batch.withColumn("humidity", F.when(lenient_int("rhum").isNotNull(), humidity).cast("string"))
     return batch.select(*RAW_WEATHER_COLUMNS, "humidity")
@@ -225,7 +231,7 @@ def generate_weather_update_batch(spark: SparkSession, data_dir: str) -> DataFra
     path = _folder(spark, "weather-batch")
     batch = generate_weather_batch(RawTables(spark, data_dir).weather())
     export_csv(batch, path)
-    return spark.read.option("header", True).schema(batch.schema).csv(path)
+    return read_csv_export(spark, path, batch.schema)
 
 
 def generate_air_quality_update_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +239,7 @@ def generate_air_quality_update_batch(spark: SparkSession, data_dir: str) -> Dat
     path = _folder(spark, "air-batch")
     batch = generate_air_batch(RawTables(spark, data_dir).air_quality())
     export_csv(batch, path)
-    return spark.read.option("header", True).schema(batch.schema).csv(path)
+    return read_csv_export(spark, path, batch.schema)
 
 
 AIR_SITE_COMBINATIONS_SQL = "SELECT DISTINCT " + ", ".join(AIR_SITE_COLUMNS) + " FROM air_quality_hourly"

@@ -54,9 +54,24 @@ HISTORY_SCHEMA = T.StructType(
 PARTITION = "_partition"
 
 
+#: Spark files empty text under the partition of null. It is filed as this sign
+#: instead, which is put before text that starts with it already.
+EMPTY = "%"
+
+
+def _filed(value: Column) -> Column:
+    """Text as it is filed as a partition value; nearly always itself."""
+    return F.when((value == "") | value.startswith(EMPTY), F.concat(F.lit(EMPTY), value)).otherwise(value)
+
+
+def _unfiled(value: Column) -> Column:
+    return F.when(value.startswith(EMPTY), F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
 def partition_text(expression: str) -> Column:
-    """A partition value as text, as the history names it: empty for null."""
-    return F.coalesce(F.expr(expression).cast("string"), F.lit(""))
+    """A partition value as text, as it is filed and as the history names it:
+    empty for null."""
+    return F.coalesce(_filed(F.expr(expression).cast("string")), F.lit(""))
 
 
 def partition_values(rows: DataFrame, expression: str) -> list[str]:
@@ -207,6 +222,8 @@ class TableStore:
         column = partition_by
         if partition_by and partition_by not in df.columns:
             df, column = df.withColumn(PARTITION, F.expr(partition_by)), PARTITION
+        if column and isinstance(df.schema[column].dataType, T.StringType):
+            df = df.withColumn(column, _filed(F.col(column)))
         writer = df.write.mode("overwrite").option("compression", "zstd")
         if column:
             writer = writer.partitionBy(column)
@@ -264,8 +281,9 @@ class TableStore:
         # being inferred from folder names; the load version is one of them.
         schema = T.StructType([*fields.values(), T.StructField("_load_version", T.LongType())])
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*[r.path for r in segs])
-        if segs[-1].partition_column:
-            value = partition_text(PARTITION if PARTITION in fields else segs[-1].partition_column)
+        column = PARTITION if PARTITION in fields else segs[-1].partition_column
+        if column:
+            value = F.coalesce(F.col(column).cast("string"), F.lit(""))
             by_version: dict[int, list[str]] = {}
             for v, version in self._replaced(segs).items():
                 by_version.setdefault(version, []).append(v)
@@ -273,6 +291,8 @@ class TableStore:
                 rows = rows.where((F.col("_load_version") >= version) | ~value.isin(values))
             if partitions is not None:
                 rows = rows.where(value.isin(partitions))
+            if isinstance(fields[column].dataType, T.StringType):
+                rows = rows.withColumn(column, _unfiled(F.col(column)))
         fields.pop(PARTITION, None)
         return rows.select(*fields, *(["_load_version"] if with_load_version else []))
 

@@ -25,7 +25,7 @@ def test_profile_matches_pandas(spark, small_dir):
 
 def test_trip_batch_shape_and_determinism(spark, small_dir):
     raw = RawTables(spark, small_dir).trips()
-    a = S.hash_sample(raw, 0.0, 1)  # empty sample keeps the test about the draws
+    a = S.sample_copies(raw, 0.0, 1)  # empty sample keeps the test about the draws
     assert a.count() == 0
     one = jobs.generate_trip_batch(raw, seed=7, duplicate_fraction=0.0)
     other = jobs.generate_trip_batch(raw.repartition(5), seed=7, duplicate_fraction=0.0)
