@@ -108,7 +108,7 @@ def store_integrated(store: TableStore, integrated: DataFrame | None = None, row
     integrated = integrated if integrated is not None else build_integrated(store)
     if rows_read is None:
         rows_read = store.row_count(TAXI_TRIPS.name)
-    return store.write(INTEGRATED, integrated, mode="overwrite", rows_read=rows_read, tag=joined_versions(store))
+    return store.write(INTEGRATED, integrated, mode="overwrite", rows_read=rows_read, tag=joined_versions(store), source_version=store.version(TAXI_TRIPS.name))
 
 
 def joined_versions(store: TableStore) -> str:

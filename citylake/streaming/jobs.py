@@ -9,7 +9,9 @@ none is lost.  ``availableNow`` triggers process what has arrived and stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.contracts import TAXI_TRIPS, TAXI_TRIPS_UPDATE, TAXI_ZONE_LOOKUP
@@ -17,11 +19,11 @@ from citylake.operators.conform import conform
 from citylake.operators.enrich import as_role, bounded_broadcast
 from citylake.operators.monitoring import RUN_KEY
 from citylake.operators.quality import apply_rules, dedupe, keep_predicate
-from citylake.plans.ingest import INTEGRATED, PICKUP_DAY, build_integrated, load_tables, store_integrated
+from citylake.plans.ingest import INTEGRATED, PICKUP_DAY, build_integrated, load_tables
 from citylake.plans.updates import batch_counts, log_merges, new_batch_rows, register_schema_version
 from citylake.session import is_folder
 from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA
-from citylake.store import TableStore, partition_values, utc_now
+from citylake.store import TableStore, partition_text, partition_values, utc_now
 
 
 def file_stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -36,6 +38,7 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, schema, files_pe
 
 
 STREAM_STARTS = "stream_starts"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _tag(checkpoint: str, batch_id: int) -> str:
@@ -62,6 +65,9 @@ def _committed(store: TableStore, table: str, tag: str) -> bool:
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
+    """Process what has arrived.  Keys that a stream remembers are kept on the
+    executors' disks (a stream that started otherwise goes on as it was)."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -72,44 +78,95 @@ def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> N
     query.awaitTermination()
 
 
-def _replace_days(store: TableStore, name: str, rows: DataFrame, days: list[str], tag: str) -> None:
-    """Put ``rows`` in the place of the pickup days that they cover.  Tasks
-    write runs of pickup times, so a busy day is split and a quiet one whole."""
-    store.write(name, rows.repartitionByRange("pu_datetime"), mode="replace", partition_by=PICKUP_DAY, replaces=days, tag=tag)
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Tasks write runs of pickup times, so a busy day is split and a quiet one whole."""
+    return rows.repartitionByRange("pu_datetime")
+
+
+def _same_key(a: str, b: str) -> Column:
+    return reduce(Column.__and__, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in TAXI_TRIPS.primary_key))
+
+
+def _rank(side: str) -> Column:
+    """Orders the rows of one key: the smaller one survives."""
+    values = [F.col(f"{side}.{c}") for c in TAXI_TRIPS.column_names if c not in TAXI_TRIPS.primary_key]
+    return F.struct(*(x.alias(f"r{i}") for i, x in enumerate(y for v in values for y in (v.isNull(), v))))
+
+
+def add_trips(store: TableStore, trips: DataFrame, tag: str | None = None) -> None:
+    """Bring valid trips into the clean trip table, one survivor per key being kept.
+
+    Trips with new keys are appended. Only a day on which an arriving trip beats
+    the stored one of its key is written again. Both steps leave out what is stored
+    already, so a load that stopped between them ends alike when it comes again.
+    Of the stored trips, only the files of the batch's days and the row groups of
+    its time span are read."""
+    name = TAXI_TRIPS.name
+    fresh = dedupe(trips, TAXI_TRIPS).persist()
+    try:
+        if not store.exists(name):
+            store.write(name, _by_time(fresh), partition_by=PICKUP_DAY, tag=tag)
+            return
+        days = partition_values(fresh, PICKUP_DAY)
+        first, last = fresh.agg(F.min("pu_datetime"), F.max("pu_datetime")).first()
+
+        def stored_trips() -> DataFrame:
+            time = F.col("pu_datetime")
+            return store.read(name, partitions=days).where(time.between(F.lit(first), F.lit(last)) | time.isNull()).alias("old")
+
+        better = fresh.alias("new").join(stored_trips(), _same_key("new", "old")).where(_rank("new") < _rank("old"))
+        beaten = partition_values(better.select("new.*"), PICKUP_DAY)
+        if beaten:
+            rows = store.read(name, partitions=beaten).unionByName(fresh.where(partition_text(PICKUP_DAY).isin(beaten)))
+            store.write(name, _by_time(dedupe(rows, TAXI_TRIPS)), mode="replace", replaces=beaten)
+        unknown = fresh.alias("new").join(stored_trips(), _same_key("new", "old"), "left_anti")
+        store.write(name, _by_time(unknown), mode="append", skip_empty=True, tag=tag)
+    finally:
+        fresh.unpersist()
+
+
+def follow_trips(store: TableStore) -> None:
+    """Bring the integrated table up to the stored trips: days that were written
+    again are widened again, appended trips are widened and appended. The history
+    tells which trips the table reflects, so a stop in between loses nothing."""
+    history = store.table_history(TAXI_TRIPS.name)
+    if not history:
+        return
+    known = store.last_write(INTEGRATED).source_version if store.exists(INTEGRATED) else None
+    later = [r for r in history if known is None or r.table_version > known]
+    latest = history[-1].table_version
+    if known is None or store.partitioning(INTEGRATED) != PICKUP_DAY or any(r.operation not in ("append", "replace") for r in later):
+        store.write(INTEGRATED, _by_time(build_integrated(store)), partition_by=PICKUP_DAY, source_version=latest)
+        return
+    replaced = sorted({day for r in later for day in r.replaces or ()})
+    appended = any(r.operation == "append" for r in later)
+    if replaced:
+        widened = build_integrated(store, trips=store.read(TAXI_TRIPS.name, partitions=replaced))
+        store.write(INTEGRATED, _by_time(widened), mode="replace", replaces=replaced, source_version=known if appended else latest)
+    if appended:
+        added = store.read(TAXI_TRIPS.name, with_load_version=True).where(F.col("_load_version") > known).drop("_load_version")
+        added = added.where(~partition_text(PICKUP_DAY).isin(replaced))
+        store.write(INTEGRATED, _by_time(build_integrated(store, trips=added)), mode="append", source_version=latest)
 
 
 def ingest_trip_stream(store: TableStore, stream: DataFrame, checkpoint: str, integrate: bool = False) -> None:
-    """Keep the clean trip table equal to cleaning all rows seen so far: each
-    micro-batch's valid rows meet the stored rows and one survivor per key
-    is kept (smallest fare, then distance, nulls last) -- a minimum, so the
-    arrival order does not matter.
-
-    The key holds the pickup time, so only the batch's pickup days are read and
-    written again.  With ``integrate`` the same days of the integrated table
-    follow from the stored trips; both writes carry the batch's tag, so a batch
-    that stopped between them does the second when it comes again."""
+    """Keep the clean trip table equal to cleaning all rows seen so far: of the
+    rows of a key the smallest survives (by fare, then distance, nulls last), so
+    the arrival order does not matter.  With ``integrate`` the integrated table
+    follows after every micro-batch."""
     name = TAXI_TRIPS.name
-    # Trips that were there before the stream belong to both tables, by day.
-    if integrate and store.exists(name) and not store.exists(INTEGRATED):
-        store_integrated(store)
-    for known in (name, INTEGRATED):
-        if store.exists(known) and store.partitioning(known) != PICKUP_DAY:
-            store.write(known, store.read(known).repartitionByRange("pu_datetime"), partition_by=PICKUP_DAY)
+    if store.exists(name) and store.partitioning(name) != PICKUP_DAY:
+        store.write(name, _by_time(store.read(name)), partition_by=PICKUP_DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(checkpoint, batch_id)
-        targets = [name, INTEGRATED] if integrate else [name]
-        if all(_committed(store, target, tag) for target in targets):
-            return
-        valid = apply_rules(conform(batch, TAXI_TRIPS), TAXI_TRIPS)
-        days = partition_values(valid, PICKUP_DAY)
         if not _committed(store, name, tag):
-            rows = store.read(name, partitions=days).unionByName(valid) if store.exists(name) else valid
-            _replace_days(store, name, dedupe(rows, TAXI_TRIPS), days, tag)
+            add_trips(store, apply_rules(conform(batch, TAXI_TRIPS), TAXI_TRIPS), tag)
         if integrate:
-            widened = build_integrated(store, trips=store.read(name, partitions=days))
-            _replace_days(store, INTEGRATED, widened, days, tag)
+            follow_trips(store)
 
+    if integrate:
+        follow_trips(store)
     _run(stream, checkpoint, handle)
 
 

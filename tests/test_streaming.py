@@ -46,3 +46,33 @@ def test_many_micro_batches_equal_batch_cleaning(spark, small_dir, scratch_dir):
     assert len(store.table_history(TAXI_TRIPS.name)) >= 2
     got = sorted(map(repr, store.read(TAXI_TRIPS.name).collect()))
     assert got == sorted(map(repr, CleanPlatform(spark, small_dir).trips.collect()))
+
+
+def test_only_days_with_a_better_trip_are_written_again(spark, scratch_dir):
+    """Trips made up for the test: two days, then new keys, then a cheaper copy."""
+    schema = "pu_datetime timestamp, do_datetime timestamp, pu_location_id int, do_location_id int, fare_amount float, trip_distance float"
+
+    def trips(*rows):
+        made = [(f"2024-05-{day:02} 10:00:00", f"2024-05-{day:02} 11:00:00", zone, 2, fare, 1.0) for day, zone, fare in rows]
+        text = spark.createDataFrame(made, "a string, b string, c int, d int, e double, f double")
+        return text.selectExpr("cast(a as timestamp)", "cast(b as timestamp)", "c", "d", "cast(e as float)", "cast(f as float)").toDF(*[c.split()[0] for c in schema.split(", ")])
+
+    def state():
+        table = store.read(TAXI_TRIPS.name)
+        files = {r[0] for r in table.select("_metadata.file_path").distinct().collect()}
+        return files, sorted((r.pu_datetime.day, r.pu_location_id, r.fare_amount) for r in table.collect())
+
+    store = TableStore(spark, scratch_dir)
+    jobs.add_trips(store, trips((1, 1, 5.0), (2, 1, 5.0), (2, 1, None)))
+    first, rows = state()
+    assert rows == [(1, 1, 5.0), (2, 1, 5.0)]
+    jobs.add_trips(store, trips((1, 7, 9.0), (2, 1, 6.0), (3, 1, 1.0)))
+    second, rows = state()
+    assert first < second and rows == [(1, 1, 5.0), (1, 7, 9.0), (2, 1, 5.0), (3, 1, 1.0)]
+    version = store.version(TAXI_TRIPS.name)
+    jobs.add_trips(store, trips((1, 7, 9.0), (2, 1, 6.0), (3, 1, 1.0)))
+    assert store.version(TAXI_TRIPS.name) == version
+    jobs.add_trips(store, trips((2, 1, 4.0), (1, 8, 2.0)))
+    third, rows = state()
+    assert {f for f in second if "=2024-05-02" not in f} < third and not {f for f in second if "=2024-05-02" in f} & third
+    assert rows == [(1, 1, 5.0), (1, 7, 9.0), (1, 8, 2.0), (2, 1, 4.0), (3, 1, 1.0)]
