@@ -24,10 +24,21 @@ SALTS = 32
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video head title textarea select button datalist".split())
 #: Elements that hold what stands around an article.
-AROUND = frozenset("nav footer aside form dialog menu".split())
+AROUND = frozenset("nav footer aside dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: What each tag ends if it is still open, as its closing tag may be left out.
+ENDS = {
+    "p": {"p"}, "li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "tr": {"tr", "td", "th"}, **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th"}),
+}
+#: Tags that mark written text, unlike bare containers.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dd td".split())
+INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+#: A bare container right in the body with at most this share of the article's text
+#: is a scrap beside it.
+SCRAP = 0.1
 CONTAINERS = frozenset("article main section div td body".split())
 #: Words in a class, id or role that may mark menus, notices, adverts and comments.
 AROUND_NAMES = re.compile(
@@ -59,7 +70,10 @@ class Page:
     """A page's text blocks, each with the container it lies in."""
 
     def __init__(self, source: str):
-        self.paths: list[str] = ["html"]
+        self.labels: list[str] = ["html"]
+        self.places: list[int] = [0]  # equal for containers with equal paths
+        self.known: dict[tuple[int, str], int] = {}
+        self.prose: list[bool] = [False]
         self.parents: list[int] = [0]
         self.wholes: list[str] = [""]  # "article" or "main" for containers that are one
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
@@ -103,7 +117,7 @@ class Page:
                     if name in INLINE and stack[k][0] not in INLINE:
                         break
             elif name not in VOID:
-                if name in ("p", "li", "td", "tr", "option", "dt", "dd"):
+                if name in ENDS:
                     self._close_open(stack, name)
                 given = tag[3] or tag[6]
                 attributes = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(given)} if given else {}
@@ -114,15 +128,21 @@ class Page:
                 if name in ("article", "main"):
                     if not marks and not aside:
                         self._note_article(within)
+                elif name == "form" and not aside:
+                    within = self._add_doubt(name, within, True)
                 elif marks and name not in ("html", "body"):
                     within = self._add_doubt(marks[0].lower(), within, all(map(OTHER_TEXTS.search, names)))
                 own = stack[-1][1] if stack else 0
                 if name in CONTAINERS and not aside:
                     label = re.sub(r"\d+", "#", ".".join([name, *sorted(attributes.get("class", "").lower().split())]))
-                    self.paths.append(f"{self.paths[own]}>{label}")
+                    self.labels.append(label)
+                    self.places.append(self.known.setdefault((self.places[own], label), len(self.known) + 1))
                     self.parents.append(own)
+                    self.prose.append(False)
                     self.wholes.append(name if name in ("article", "main") and not marks else "")
-                    own = len(self.paths) - 1
+                    own = len(self.labels) - 1
+                if name in PROSE:
+                    self.prose[own] = True
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
                     at = end.end() if end else len(source)
@@ -168,42 +188,59 @@ class Page:
     @staticmethod
     def _close_open(stack: list[tuple[str, int, bool, int]], name: str) -> None:
         """A new paragraph, item or cell ends an unclosed one before it."""
+        ended = len(stack)
         for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == name:
-                del stack[k:]
-                return
-            if stack[k][0] not in INLINE and stack[k][0] != "p":
-                return
+            if stack[k][0] in ENDS[name]:
+                ended = k
+            elif stack[k][0] not in INLINE and stack[k][0] != "p":
+                break
+        del stack[ended:]
 
     @staticmethod
     def _is_around(name: str, attributes: dict[str, str], stack: list) -> bool:
         if name == "header":
             return not any(s[0] in ("article", "main") for s in stack)
-        return "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(INVISIBLE.search(attributes.get("style", "")))
+
+    def path(self, container: int) -> str:
+        """Tags and classes from the root down; neither holds white space."""
+        labels = []
+        while container:
+            labels.append(self.labels[container])
+            container = self.parents[container]
+        return " ".join([self.labels[0], *reversed(labels)])
+
+    def _sizes(self) -> tuple[list[float], list[int], list[int], list[bool]]:
+        """Score, characters, those in links and whether there is written text, of
+        each container with all inside it. Inner ones come later in the page, so one
+        pass from the end adds them up."""
+        score = [0.0] * len(self.labels)
+        size, links, prose = [0] * len(score), [0] * len(score), self.prose.copy()
+        for container, text, linked in self.blocks:
+            score[container] += max(0, len(text) - 2 * linked)
+            size[container] += len(text)
+            links[container] += min(linked, len(text))
+        for k in range(len(score) - 1, 0, -1):
+            outer = self.parents[k]
+            score[outer] += score[k] / 2
+            size[outer] += size[k]
+            links[outer] += links[k]
+            prose[outer] = prose[outer] or (prose[k] and size[k] > 0)
+        return score, size, links, prose
 
     def best_path(self) -> str:
         """Path of the container with the article. Text outside links scores for
         each container it lies in, half as much with each one further out, so the
         innermost one that holds most paragraphs wins; it is then widened."""
-        score = [0.0] * len(self.paths)
-        size, links = [0] * len(self.paths), [0] * len(self.paths)
-        for container, text, linked in self.blocks:
-            weight = max(0, len(text) - 2 * linked)
-            while True:
-                score[container] += weight
-                size[container] += len(text)
-                links[container] += min(linked, len(text))
-                weight /= 2
-                if not container:
-                    break
-                container = self.parents[container]
+        score, size, links, prose = self._sizes()
         best = max(range(len(score)), key=lambda k: (score[k], k))
-        return self.paths[self._widened(best, size, links)] if score[best] else ""
+        return self.path(self._widened(best, size, links, prose)) if score[best] else ""
 
-    def _widened(self, best: int, size: list[int], links: list[int]) -> int:
+    def _widened(self, best: int, size: list[int], links: list[int], prose: list[bool]) -> int:
         """The outermost article around a container, or else the main element.
         Without either, the outermost container whose further text is not mostly
-        links: titles, leads and other sections lie beside the longest one."""
+        links: titles, leads and other sections lie beside the longest one. Scraps
+        in bare containers, such as a menu without links, don't count."""
         around = [best]
         while around[-1]:
             around.append(self.parents[around[-1]])
@@ -211,24 +248,43 @@ class Page:
             found = [k for k in around if self.wholes[k] == whole]
             if found:
                 return found[-1]
+        inside, scraps = set(around), dict.fromkeys(around, 0)
+        for k, outer in enumerate(self.parents):
+            if outer in inside and k not in inside and self._is_scrap(k, size[best], size, prose):
+                scraps[outer] += size[k]
+        left_out = 0
         for k in around:
-            further = size[k] - size[best]
+            left_out += scraps[k]
+            further = size[k] - size[best] - left_out
             if further and 2 * (links[k] - links[best]) <= further:
-                best = k
+                best, left_out = k, 0
         return best
 
     def text(self, path: str | None) -> str:
         """Blocks within the containers on ``path``; if there are none, within
         the page's own best container."""
-        wanted = {k for k, p in enumerate(self.paths) if p == path}
-        if not wanted or not path:
-            own = self.best_path()
-            wanted = {k for k, p in enumerate(self.paths) if p == own}
+        wanted = self._at(path or "") or self._at(self.best_path())
+        if len(wanted) > 1:
+            _, size, _, prose = self._sizes()
+            most = max(size[k] for k in wanted)
+            wanted = {k for k in wanted if not self._is_scrap(k, most, size, prose)}
         for k, parent in enumerate(self.parents):
             if parent in wanted:
                 wanted.add(k)
         return "\n".join(text for container, text, _ in self.blocks if container in wanted)
 
+    def _is_scrap(self, k: int, most: int, size: list[int], prose: list[bool]) -> bool:
+        outermost = self.labels[self.parents[k]].split(".")[0] in ("html", "body")
+        return outermost and not prose[k] and size[k] <= SCRAP * most
+
+    def _at(self, path: str) -> set[int]:
+        """The containers on a path."""
+        root, *labels = path.split(" ")
+        place: int | None = 0 if root == self.labels[0] else None
+        for label in labels:
+            place = self.known.get((place, label)) if place is not None else None
+        return set() if place is None else {k for k, p in enumerate(self.places) if p == place}
+
 
 def _map_pages(pages: DataFrame, columns: list[str], kind: str, result) -> DataFrame:
     """Append one string computed from the last column to the others."""

@@ -53,9 +53,10 @@ def _features(block: TextBlock) -> list[tuple[np.ndarray, np.ndarray]]:
     at = np.flatnonzero(inside)
     bounds = np.concatenate(([0], np.cumsum(block.ends - block.starts)))
     start, end, first = block.words()
-    word = block.span_hash(start, end)
-    pair = mix(word[:-1] * np.uint64(3) + word[1:]) if len(word) else word
-    pair = np.append(pair, word[-1:])
+    word = block.text_hash(start, end)
+    following = np.append(word[1:], np.zeros(min(len(word), 1), np.uint64))
+    following[first[1:][np.diff(first) > 0] - 1] = 0  # a document's last word is followed by none
+    pair = mix(word * np.uint64(3) + following)
     families = [(block.span_hash(at, at + n), bounds) for n in (3, 5)] + [(word, first), (pair, first)]
     return [((h >> shift).astype(np.int64), b) for h, b in families]
 
@@ -71,7 +72,7 @@ def statistics(block: TextBlock) -> dict[str, np.ndarray]:
         "word_chars": block.totals(~SPACE[data] & ((data & 0xC0) != 0x80)),
         "n_symbols": block.totals(SYMBOLS[data]),
         "n_dup_lines": _repeated_lines(block, start),
-        "n_repeat_words": _repeated_words(block.span_hash(start, end), doc, first),
+        "n_repeat_words": _repeated_words(block.text_hash(start, end), doc, first),
     }
 
 
@@ -82,7 +83,7 @@ def _repeated_lines(block: TextBlock, word_start: np.ndarray) -> np.ndarray:
     full = np.searchsorted(word_start, end) > np.searchsorted(word_start, start)
     start, end = start[full], end[full]
     doc = np.searchsorted(block.starts, start, side="right") - 1
-    keys = np.stack((doc.astype(np.uint64), block.span_hash(start, end)))
+    keys = np.stack((doc.astype(np.uint64), block.text_hash(start, end)))
     distinct = np.unique(keys, axis=1)[0].astype(np.int64)
     return np.bincount(doc, minlength=len(block)) - np.bincount(distinct, minlength=len(block))
 

@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 PAD = b"\n" * 8
 BLOCK_BYTES = 2 << 20
+LONG_SPAN = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -65,6 +67,14 @@ class TextBlock:
         sums, inverse = self._sums
         return mix((sums[end] - sums[start]) * inverse[start])
 
+    def text_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """As :meth:`span_hash`, for words and lines of any length. Long ones can be
+        built so that their sums agree, so they get a hash without that weakness."""
+        found = self.span_hash(start, end)
+        for k in np.flatnonzero(end - start > LONG_SPAN):
+            found[k] = xxhash.xxh3_64_intdigest(self.bytes[start[k] : end[k]].tobytes())
+        return found
+
     def grams(self, n: int) -> np.ndarray:
         """Hash of the n bytes from every position (n at most the pad)."""
         at = np.arange(len(self.bytes) - n + 1)
