@@ -8,6 +8,8 @@ byte up in a table, so that numpy decodes a block without a loop.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -19,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from citylake.llm.word_table import WordTable
+
 BLOCK_IDS = 1 << 20
 END_ID = 0
+BATCH_TEXTS = 256
+_loaded: dict[int, "TokenTable"] = {}
 #: Bytes of the four values that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -59,6 +65,46 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def splits_at_words(definition: str) -> bool:
+    """Whether a word with its leading blank has the same tokens alone and in a
+    text: byte-level splitting by the usual pattern, and no special token that
+    holds or takes up white space."""
+    spec = json.loads(definition)
+    split = spec["pre_tokenizer"] or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec["normalizer"]
+    return plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
+
+
+class TokenTable:
+    """Ids of texts as the tokenizers library gives them, each distinct word being
+    encoded once if the tokenizer allows it."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = load_tokenizer(definition)
+        self._words = WordTable(self._encoded) if splits_at_words(definition) else None
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        # The batch call is the one that leaves out character offsets.
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as unsigned 32-bit integers."""
+        if not self._words:
+            return self._encoded([t or "" for t in texts])
+        parts: list[list[bytes]] = [[] for _ in texts]
+        for number, found in self._words.look_up(texts):
+            parts[number] += found
+        return [b"".join(p) for p in parts]
+
+
+def load_table(definition: str) -> TokenTable:
+    """The table of a definition, built once in each Python process."""
+    key = hash(definition)
+    if key not in _loaded:
+        _loaded[key] = TokenTable(definition)
+    return _loaded[key]
+
+
 def write_token_files(documents: DataFrame, definition: str, path: str, key: str = "doc_id", text: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Encode whole texts and write their ids under ``path`` in ascending key
     order, each document closed by id 0.
@@ -72,19 +118,17 @@ def write_token_files(documents: DataFrame, definition: str, path: str, key: str
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = load_tokenizer(shared.value), TaskContext.get().partitionId()
+        table, part = load_table(shared.value), TaskContext.get().partitionId()
         keys: list = []
         sizes: list[int] = []
         ids = array("I")
         number = 0
-        for batch in batches:
-            for k, text in zip(batch.column(0), batch.column(1)):
-                # The batch call is the one that leaves out character offsets.
-                own = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0].ids
-                own.append(END_ID)
-                ids.extend(own)
+        for batch in (b.slice(lo, BATCH_TEXTS) for b in batches for lo in range(0, b.num_rows, BATCH_TEXTS)):
+            for k, own in zip(batch.column(0), table.encode(batch.column(1).to_pylist())):
+                ids.frombytes(own)
+                ids.append(END_ID)
                 keys.append(k)
-                sizes.append(len(own))
+                sizes.append(len(own) // ids.itemsize + 1)
                 if len(ids) >= block_ids:
                     yield block(part, number, keys, sizes, ids)
                     keys, sizes, ids, number = [], [], array("I"), number + 1

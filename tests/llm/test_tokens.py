@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citylake.llm.bpe import BytePairCodec, encode_documents
-from citylake.llm.token_files import decode_block, encode_block, read_token_files, summarize_token_files, write_token_files
+from citylake.llm.token_files import TokenTable, decode_block, encode_block, read_token_files, splits_at_words, summarize_token_files, write_token_files
 
 #: Pieces that meet the split pattern's special cases; the markers are made up input.
 PIECES = ["a", "b", "the", "ing", "é", "ß", "世界", " ", "  ", "\n", "\t", "'s", "'", "!!", "12", "<|endoftext|>", "<|end", "　", "\xa0", "🙂", "\x1c"]
@@ -52,6 +52,13 @@ def test_two_million_blanks(definition):
     assert codec.decode(codec.encode(text)).decode() == text
 
 
+def test_words_give_the_ids_of_whole_texts(definition, texts):
+    table, reference = TokenTable(definition), Tokenizer.from_str(definition)
+    assert splits_at_words(definition)
+    whole = [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in table.encode(texts)] == whole
+
+
 def test_blocks_round_trip():
     random_ids = np.random.default_rng(1)
     for ids in ([], [7], [5] * 9, random_ids.integers(0, 70_000, 200_001), [0, 2**32 - 1]):
