@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from citylake.llm.word_table import WordTable
+from citylake.llm.word_table import BLANK, WordTable
 
-BLANK = "▁"
 BATCH_TEXTS = 256
 _loaded: dict[int, "PieceCodec"] = {}
 

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citylake.llm.word_table import WordTable
+from citylake.llm.word_table import BLANK, WordTable
 
 BLOCK_IDS = 1 << 20
 END_ID = 0
 BATCH_TEXTS = 256
+JOINED_WORDS = 64
 _loaded: dict[int, "TokenTable"] = {}
 #: Bytes of the four values that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -81,16 +82,33 @@ class TokenTable:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._words = WordTable(self._encoded) if splits_at_words(definition) else None
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        # The batch call is the one that leaves out character offsets.
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._words = WordTable(self._encoded_words) if splits_at_words(definition) else None
+        # Byte-level tokens have a letter for each byte; special ones are plain text.
+        special = {t["id"] for t in json.loads(definition)["added_tokens"]}
+        tokens = enumerate(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
+        self._sizes = np.array([len((t or "").encode()) if i in special else len(t or "") for i, t in tokens], np.int64)
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words with a leading blank that don't end in white space
+        have the same ids one after the other, so many are encoded as one text, whose
+        ids are then cut by the bytes they stand for."""
+        joined = [w for w in words if w[0] == " " and not w[-1].isspace() and BLANK not in w]
+        found: dict[str, bytes] = {}
+        for lo in range(0, len(joined), JOINED_WORDS):
+            part = joined[lo : lo + JOINED_WORDS]
+            ids = self._encoded("".join(part))
+            cuts = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in part]), "right").tolist()
+            packed = ids.tobytes()
+            found.update(zip(part, (packed[4 * s : 4 * e] for s, e in zip([0, *cuts], cuts))))
+        return [found[w] if w in found else self._encoded(w).tobytes() for w in words]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
         if not self._words:
-            return self._encoded([t or "" for t in texts])
+            return [self._encoded(t or "").tobytes() for t in texts]
         parts: list[list[bytes]] = [[] for _ in texts]
         for number, found in self._words.look_up(texts):
             parts[number] += found

@@ -20,9 +20,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from citylake.llm.bpe import byte_letters
-from citylake.llm.sentence_pieces import BLANK, splits_at_blanks
+from citylake.llm.sentence_pieces import splits_at_blanks
 from citylake.llm.tables import stored
-from citylake.llm.word_table import WordTable
+from citylake.llm.word_table import BLANK, WordTable
 
 BATCH_TEXTS = 256
 #: The links broadcast are those found in at least this part of all documents'

@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 
-#: U+2581 stands for a blank inside some vocabularies, so it's no safe neighbour.
-CUT = re.compile("(?<=[^\\s▁])(?= )")
+#: Stands for a blank inside some vocabularies, so it's no safe neighbour.
+BLANK = "▁"
+CUT = re.compile(f"(?<=[^\\s{BLANK}])(?= )")
 STRETCH_CHARS = 1 << 20
 TABLE_CHARS = 32 << 20
 ENTRY_CHARS = 64  # what a word takes beside its characters, about
