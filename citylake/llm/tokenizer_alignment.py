@@ -11,6 +11,7 @@ groups, and every two tokens of a group are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,11 +108,14 @@ class Aligner:
         text = "".join(words)
         data = text.encode()
         left = self._a.encode(text, add_special_tokens=False)
-        a, spans = np.array(left.ids, np.int64), np.array(left.offsets, np.int64)
-        pieces = [(p.id, p.begin + 1, p.end + 1) for p in self._b.encode(text[1:], return_type="proto").pieces] or [(self._b.piece_to_id(BLANK), 0, 1)]
-        b, starts, ends = np.array(pieces, np.int64).T
-        starts[0] = 0
-        if b"".join(map(self._a_bytes.__getitem__, left.ids)) != data or b"".join([self._b_bytes[p[0]] for p in pieces]) != data:
+        a_ids = left.ids
+        a, spans = np.array(a_ids, np.int64), np.fromiter(chain.from_iterable(left.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
+        pieces = self._b.encode(text[1:], return_type="proto").pieces
+        b_ids = [p.id for p in pieces] or [self._b.piece_to_id(BLANK)]
+        # Each piece's span begins where the one before it ends.
+        b, ends = np.array(b_ids, np.int64), np.array([p.end for p in pieces] or [0], np.int64) + 1
+        starts = np.append(0, ends[:-1])
+        if b"".join(map(self._a_bytes.__getitem__, a_ids)) != data or b"".join(map(self._b_bytes.__getitem__, b_ids)) != data:
             return None
         if len(data) != len(text):
             first = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
