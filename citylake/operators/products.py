@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.functions.columns import hour_floor, ratio_half_up, weekday_name
+from citylake.functions.columns import hour_floor, ratio_half_up, weekday_name, whole_seconds_between
 from citylake.functions.weather import classify_weather
+from citylake.operators.enrich import join_zone_roles
 
 PRODUCT_SOURCE = "integrated_taxi_trips"
 
@@ -105,6 +106,25 @@ def county_trip_flow(integrated: DataFrame) -> DataFrame:
     ).orderBy("net", "county")
 
 
+def zone_travel_times(trips: DataFrame, zones: DataFrame, zone_bound: int | None = None) -> DataFrame:
+    """Median and 90th-percentile seconds and median fare of the trips between
+    each two zones, by hour of day; values that occur, not interpolated ones.
+    Spark merges counts per distinct value before the shuffle, so a busy pair of
+    zones costs no more than its distinct values, and zone names join last."""
+    times = trips.select(
+        "pu_location_id", "do_location_id", F.hour("pu_datetime").alias("pu_hour"),
+        whole_seconds_between("pu_datetime", "do_datetime").alias("seconds"), "fare_amount",
+    ).groupBy("pu_location_id", "do_location_id", "pu_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds) AS BIGINT)").alias("median_seconds"),
+        F.expr("CAST(percentile_disc(0.9) WITHIN GROUP (ORDER BY seconds) AS BIGINT)").alias("p90_seconds"),
+        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY fare_amount) AS FLOAT)").alias("median_fare"),
+    )
+    return join_zone_roles(times, zones, zone_bound).select(
+        "pu_location_id", "do_location_id", "pu_hour", "pu_zone", "do_zone", "trips", "median_seconds", "p90_seconds", "median_fare"
+    )
+
+
 # Product name -> (builder, lineage schema version, partition column).
 PRODUCTS = {
     "daily_county_demand": (daily_county_demand, "1.1.0", "trip_date"),

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from citylake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONE_LOOKUP, WEATHER, TableContract
 from citylake.operators import enrich
 from citylake.operators.conform import conform
-from citylake.operators.quality import REPORT_SCHEMA, apply_rules, dedupe, mistyped_columns, validation_report
-from citylake.sources.readers import RawTables
+from citylake.operators.quality import REPORT_SCHEMA, apply_rules, dedupe, keep_predicate, mistyped_columns, validation_report
+from citylake.sources.readers import RawTables, read_trip_files
 from citylake.store import TableStore
 
 INTEGRATED = "integrated_taxi_trips"
@@ -85,9 +85,10 @@ SOURCES = (
 
 
 def build_integrated(store: TableStore, extra_air=(), extra_weather=(), air: DataFrame | None = None,
-                     weather: DataFrame | None = None, trips: DataFrame | None = None) -> DataFrame:
+                     weather: DataFrame | None = None, trips: DataFrame | None = None, air_bound: int | None = None) -> DataFrame:
     """The integrated trip table over the stored clean tables (lazy).
-    Row counts kept in the load history bound what is broadcast."""
+    Row counts kept in the load history bound what is broadcast; ``air_bound``
+    is that of ``air``, if it can have more rows than the stored readings."""
     air = air if air is not None else store.read(AIR_QUALITY.name)
     weather = weather if weather is not None else store.read(WEATHER.name)
     trips = trips if trips is not None else store.read(TAXI_TRIPS.name)
@@ -97,7 +98,7 @@ def build_integrated(store: TableStore, extra_air=(), extra_weather=(), air: Dat
         air,
         weather,
         zone_bound=store.row_count(TAXI_ZONE_LOOKUP.name),
-        air_bound=store.row_count(AIR_QUALITY.name),
+        air_bound=air_bound if air_bound is not None else store.row_count(AIR_QUALITY.name),
         weather_bound=store.row_count(WEATHER.name),
         extra_air=tuple(extra_air),
         extra_weather=tuple(extra_weather),
@@ -158,6 +159,24 @@ def platform_reports(results: list[LoadResult]) -> DataFrame:
     return out
 
 
+def load_trip_files(store: TableStore, folder: str) -> DataFrame:
+    """Load a folder of trip files, whose columns changed over time, into the
+    clean trip table with its validation report. Returns one row per pickup month
+    with the rows delivered, removed and written."""
+    raw = read_trip_files(store.spark, folder)
+    result = load_source(store, raw, TAXI_TRIPS)
+    store.write(VALIDATION_REPORT, result.report.coalesce(1))
+    month, one, none = F.trunc("pu_datetime", "month").alias("month"), F.lit(1).alias("raw"), F.lit(0)
+    delivered = conform(raw, TAXI_TRIPS).select(month, one, keep_predicate(TAXI_TRIPS).cast("int").alias("passed"), none.alias("written"))
+    written = store.read(TAXI_TRIPS.name).select(month, none.alias("raw"), none.alias("passed"), F.lit(1).alias("written"))
+    return delivered.unionByName(written).groupBy("month").agg(
+        F.sum("raw").alias("raw_rows"),
+        (F.sum("raw") - F.sum("passed")).alias("removed_by_rules"),
+        (F.sum("passed") - F.sum("written")).alias("removed_as_duplicates"),
+        F.sum("written").alias("rows_written"),
+    )
+
+
 # Jobs of (spark, data_dir) ---------------------------------------------------
 
 def _load_one(spark: SparkSession, data_dir: str, key: str, contract: TableContract) -> DataFrame:

@@ -40,6 +40,19 @@ RAW_TRIP_SCHEMA = T.StructType(
     ]
 )
 
+#: The columns that trips are loaded from, in the widest type that files have
+#: had for them. Parquet readers widen 32-bit numbers as they read.
+TRIP_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("tpep_pickup_datetime", _TS),
+        T.StructField("tpep_dropoff_datetime", _TS),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("DOLocationID", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("trip_distance", T.DoubleType()),
+    ]
+)
+
 RAW_ZONE_SCHEMA = T.StructType(
     [
         T.StructField("LocationID", T.IntegerType()),
@@ -108,6 +121,14 @@ def read_parquet_source(spark: SparkSession, path: str, schema: T.StructType | N
     return reader.parquet(path)
 
 
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All trip files below ``folder`` as one source. Columns are found by name,
+    upper or lower case, so their order, further columns and 32- or 64-bit types
+    may differ from file to file; no file is opened beforehand to compare them."""
+    use_utc(spark)
+    return spark.read.schema(TRIP_FILE_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+
+
 def read_csv_source(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read comma-separated text with a header line; without a schema every
     column is a string."""
