@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 Q = 8
 BLOCK_CHARS = 1 << 20
 FILTER_BITS = 22
+#: Characters of a text searched at a time, and the shared q-grams above which
+#: a part is halved.
+PART_CHARS = 1 << 17
+PART_PAIRS = 1 << 22
 _LOWER = np.arange(128, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[9:14] = 32
@@ -76,47 +80,87 @@ def index_items(keys: list, texts: list[str], error_rate: float) -> ItemIndex:
 
 
 def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int, int]]:
-    """(item number, start, end, edits) of each item's best match in the text."""
-    points = characters(text)
+    """(item number, start, end, edits) of each item's best match in the text.
+
+    The text is searched in parts that overlap by more than a match can be long,
+    so memory doesn't grow with it."""
+    best: dict[int, tuple[int, int, int]] = {}
+    overlap = 4 * int(index.lengths.max())
+    parts = [(start, PART_CHARS) for start in range(0, max(len(text) - overlap, 1), PART_CHARS)][::-1]
+    while parts:
+        start, size = parts.pop()
+        if not _search_part(characters(text[start : start + size + overlap]), start, index, best, size > overlap):
+            parts += [(start + size // 2, size - size // 2), (start, size // 2)]
+    return [(i, *found) for i, found in sorted(best.items())]
+
+
+def _spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each range, ``n`` of them."""
+    return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
+def _search_part(points: np.ndarray, offset: int, index: ItemIndex, best: dict[int, tuple[int, int, int]], divisible: bool) -> bool:
+    """Enter into ``best`` what the part at ``offset`` holds. False, and nothing
+    is done, if it shares too many q-grams with the items and is ``divisible``."""
     if len(points) < Q:
-        return []
+        return True
     hashes = grams(points)
     where = np.flatnonzero(index.seen[hashes & np.uint64((1 << FILTER_BITS) - 1)])
-    if not len(where):
-        return []
     lo = np.searchsorted(index.hashes, hashes[where], "left")
     n = np.searchsorted(index.hashes, hashes[where], "right") - lo
     where, lo, n = where[n > 0], lo[n > 0], n[n > 0]
-    entry = np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    lengths = index.lengths
-    least = lengths - Q + 1 - index.budget * Q
-    likely = (np.bincount(index.item[entry], minlength=len(lengths)) >= least)[index.item[entry]]
+    if not len(where):
+        return True
+    # A run of one character repeats one q-gram, which is taken as an interval.
+    opens = np.flatnonzero(np.append(True, (np.diff(where) != 1) | (np.diff(lo) != 0)))
+    length = np.diff(np.append(opens, len(where)))
+    where, lo, n = where[opens], lo[opens], n[opens]
+    _, once = np.unique(lo, return_index=True)
+    least = index.lengths - Q + 1 - index.budget * Q
+    likely = np.bincount(index.item[_spread(lo[once], n[once])], minlength=len(least)) >= least
+    likely[[i for i, found in best.items() if found[2] == 0]] = False
     if not likely.any():
-        return []
-    at, entry = np.repeat(where, n)[likely], entry[likely]
-    item, diagonal = index.item[entry], at - index.at[entry]
+        return True
+    if divisible and n.sum() > PART_PAIRS:
+        return False
+    entry, run = _spread(lo, n), np.repeat(np.arange(len(n)), n)
+    chosen = likely[index.item[entry]]
+    entry, run = entry[chosen], run[chosen]
+    item, diagonal = index.item[entry], where[run] - index.at[entry] + offset
     # Bands are twice as wide as they are far apart, and a match's diagonals
     # spread over at most one step: some band holds them all.
-    step = 2 * index.budget[item] + 1
-    band = np.floor_divide(diagonal, step)
-    longest = int(lengths.max())
-    # No band lies below -longest, so shifted ones are positive and below width.
-    shift, width = longest + 1, len(points) + 2 * longest + 4
+    steps = 2 * index.budget + 1
+    band = diagonal // steps[item]
+    n_bands = (diagonal + length[run] - 1) // steps[item] - band + 1
+    if divisible and n_bands.sum() > PART_PAIRS:
+        return False
+    band, item, at = _spread(band, n_bands), np.repeat(item, n_bands), np.repeat(index.at[entry], n_bands)
+    longest = int(index.lengths.max())
+    # Counted from the part's first band, none lies below -longest - 1, so
+    # shifted ones are positive and below width.
+    zero, shift, width = offset // steps, longest + 2, len(points) + 2 * longest + 6
     # Each place of the item counts once in a band, however often it is shared.
-    places = np.unique(((item * width + band + shift) * longest + index.at[entry])[:, None] + np.array([0, longest]))
+    places = np.unique(((item * width + band - zero[item] + shift) * longest + at)[:, None] + np.array([0, longest]))
     codes, shared = np.unique(places // longest, return_counts=True)
-    items = codes // width
-    keep = shared >= least[items]
-    best: dict[int, tuple[int, int, int]] = {}
-    for code, i in zip(codes[keep], items[keep]):
+    keep = shared >= least[codes // width]
+    tried: dict[tuple, tuple[int, int, int] | None] = {}
+    for code in codes[keep]:
+        i = int(code // width)
         if i in best and best[i][2] == 0:
             continue
-        k = int(index.budget[i])
-        low = (int(code) - int(i) * width - shift - 1) * (2 * k + 1)
-        found = align(index.points[i], points, low - k, low + 2 * (2 * k + 1) + k, k)
-        if found and (i not in best or found[2] < best[i][2]):
-            best[int(i)] = found
-    return [(i, *found) for i, found in sorted(best.items())]
+        k, step = int(index.budget[i]), int(steps[i])
+        low = (int(code % width) - shift - 1 + int(zero[i])) * step - offset - k
+        high = low + 2 * step + 2 * k
+        # Only this stretch of text counts; repeated stretches are aligned once.
+        begin = max(low, 0)
+        stretch = points[begin : max(high + len(index.points[i]), 0)]
+        key = (i, low - begin, stretch.tobytes())
+        if key not in tried:
+            tried[key] = align(index.points[i], stretch, low - begin, high - begin, k)
+        if tried[key] and (i not in best or tried[key][2] < best[i][2]):
+            start, end, edits = tried[key]
+            best[i] = (start + begin + offset, end + begin + offset, edits)
+    return True
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
