@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PIECE_BYTES = 4096
+PIECE_CHARS = 1024
 _loaded: dict[int, "BytePairCodec"] = {}
 
 
@@ -60,6 +60,7 @@ class BytePairCodec:
             raise ValueError("token ids don't follow the order of merges")
         ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items()}
         self._core = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
+        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._split = regex.compile(PATTERN)
         self._marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
 
@@ -74,16 +75,16 @@ class BytePairCodec:
         return ids + self._encode_plain(text[at:] if at else text)
 
     def _encode_plain(self, text: str) -> list[int]:
-        if not _has_long_run(text, PIECE_BYTES // 4):
+        if not _has_long_run(text, PIECE_CHARS):
             return self._core.encode_ordinary(text)
-        return [i for piece in self._split.findall(text) for i in self.encode_piece(piece.encode())]
+        return [i for piece in self._split.findall(text) for i in self.encode_piece(piece)]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Ids of bytes that the split pattern leaves whole, as a tree."""
-        single = self._core._encode_single_piece
-        if len(piece) <= PIECE_BYTES:
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of text that the split pattern leaves whole, as a tree."""
+        single = self._unsplit.encode_ordinary  # lets other threads run meanwhile
+        if len(piece) <= PIECE_CHARS:
             return single(piece)
-        leaves = [piece[i : i + PIECE_BYTES] for i in range(0, len(piece), PIECE_BYTES)]
+        leaves = [piece[i : i + PIECE_CHARS] for i in range(0, len(piece), PIECE_CHARS)]
         with ThreadPoolExecutor(2) as pool:
             nodes = list(pool.map(single, leaves))
             while len(nodes) > 1:
