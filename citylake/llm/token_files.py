@@ -9,6 +9,7 @@ byte up in a table, so that numpy decodes a block without a loop.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from array import array
@@ -81,6 +82,8 @@ class TokenTable:
     encoded once if the tokenizer allows it."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core, so the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = load_tokenizer(definition)
         self._words = WordTable(self._encoded_words) if splits_at_words(definition) else None
         # Byte-level tokens have a letter for each byte; special ones are plain text.
@@ -88,27 +91,28 @@ class TokenTable:
         tokens = enumerate(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
         self._sizes = np.array([len((t or "").encode()) if i in special else len(t or "") for i, t in tokens], np.int64)
 
-    def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encoded_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Words with a leading blank that don't end in white space
         have the same ids one after the other, so many are encoded as one text, whose
         ids are then cut by the bytes they stand for."""
         joined = [w for w in words if w[0] == " " and not w[-1].isspace() and BLANK not in w]
+        parts = [joined[lo : lo + JOINED_WORDS] for lo in range(0, len(joined), JOINED_WORDS)]
         found: dict[str, bytes] = {}
-        for lo in range(0, len(joined), JOINED_WORDS):
-            part = joined[lo : lo + JOINED_WORDS]
-            ids = self._encoded("".join(part))
+        for part, ids in zip(parts, self._encoded(list(map("".join, parts)))):
             cuts = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in part]), "right").tolist()
             packed = ids.tobytes()
             found.update(zip(part, (packed[4 * s : 4 * e] for s, e in zip([0, *cuts], cuts))))
-        return [found[w] if w in found else self._encoded(w).tobytes() for w in words]
+        others = [w for w in words if w not in found]
+        found.update(zip(others, (ids.tobytes() for ids in self._encoded(others))))
+        return list(map(found.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
         if not self._words:
-            return [self._encoded(t or "").tobytes() for t in texts]
+            return [self._encoded([t or ""])[0].tobytes() for t in texts]
         parts: list[list[bytes]] = [[] for _ in texts]
         for number, found in self._words.look_up(texts):
             parts[number] += found

@@ -8,20 +8,27 @@ what was found for every distinct word; a text's result is joined from them.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 #: Stands for a blank inside some vocabularies, so it's no safe neighbour.
 BLANK = "▁"
 CUT = re.compile(f"(?<=[^\\s{BLANK}])(?= )")
+#: A blank behind white space or a blank's stand-in, where texts aren't cut.
+UNCUT = [chr(c) + " " for c in range(sys.maxunicode) if chr(c).isspace() or chr(c) == BLANK]
 STRETCH_CHARS = 1 << 20
-TABLE_CHARS = 32 << 20
+TABLE_CHARS = 64 << 20
 ENTRY_CHARS = 64  # what a word takes beside its characters, about
 
 
 def words(text: str) -> list[str]:
     """``text`` cut before every blank that follows neither white space nor a
     blank's stand-in. Joined they are the text; an empty one has no words."""
-    return CUT.split(text) if text else []
+    if not text:
+        return []
+    if "\0" in text or any(pair in text for pair in UNCUT):
+        return CUT.split(text)
+    return (text[0] + text[1:].replace(" ", "\0 ")).split("\0")
 
 
 def stretches(text: str, size: int = STRETCH_CHARS) -> Iterator[list[str]]:
