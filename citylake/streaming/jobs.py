@@ -26,11 +26,16 @@ from citylake.sources.readers import LOAD_RUNS_SCHEMA, RAW_TRIP_SCHEMA
 from citylake.store import TableStore, partition_text, partition_values, utc_now
 
 
-def file_stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one source (declared schema, a few files
-    per micro-batch): one file, or a folder in which further files arrive
-    under any name."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+#: Files of this size together make one micro-batch. Each has a fixed cost and reads
+#: what is stored for its days, so their number must not follow that of the files.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, data_dir: str, table: str, schema, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of one source (declared schema; micro-batches of
+    up to ``bytes_per_batch``, or one larger file): one file, or a folder in which
+    further files arrive under any name."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     path = f"{data_dir}/{table}.parquet"
     if is_folder(spark, path):
         return reader.parquet(path)

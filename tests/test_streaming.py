@@ -1,6 +1,8 @@
 """Streams end equal to the batch answers, and a restart from saved
 progress applies nothing twice."""
 
+import glob
+
 import pytest
 
 from citylake.contracts import TAXI_TRIPS
@@ -11,6 +13,11 @@ from citylake.sources.readers import RAW_TRIP_SCHEMA
 from citylake.store import TableStore
 from tests.compare import assert_same_rows
 
+#: Jobs with the source that they stream and the name of their progress folder.
+STREAMED = {
+    "stream_hourly_county_demand": ("trip_records", "demand"),
+}
+
 
 @pytest.mark.parametrize("name", sorted(STREAMING_SQL))
 def test_matches_sql(spark, small_dir, name):
@@ -76,3 +83,16 @@ def test_only_days_with_a_better_trip_are_written_again(spark, scratch_dir):
     third, rows = state()
     assert {f for f in second if "=2024-05-02" not in f} < third and not {f for f in second if "=2024-05-02" in f} & third
     assert rows == [(1, 1, 5.0), (1, 7, 9.0), (1, 8, 2.0), (2, 1, 4.0), (3, 1, 1.0)]
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED))
+def test_small_files_share_a_micro_batch(spark, small_dir, scratch_dir, name):
+    source, progress = STREAMED[name]
+    for table in ("trip_records", "trip_updates", "zone_lookup", "weather_hourly", "air_quality_hourly", "load_runs"):
+        parts = 5 if table == source else 1
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(parts).write.parquet(f"{scratch_dir}/{table}.parquet")
+    kept = f"{spark.conf.get('spark.checkpoint.dir')}/citylake-*/_streams/{progress}/commits/[0-9]*"
+    before = set(glob.glob(kept))
+    got = sorted(map(repr, getattr(jobs, name)(spark, scratch_dir).collect()))
+    assert len(set(glob.glob(kept)) - before) == 1
+    assert got == sorted(map(repr, getattr(jobs, name)(spark, small_dir).collect()))
