@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows
 #: Jobs with the source that they stream and the name of their progress folder.
 STREAMED = {
     "stream_hourly_county_demand": ("trip_records", "demand"),
+    "stream_merge_trip_updates": ("trip_updates", "merge"),
 }
 
 
