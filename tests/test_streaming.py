@@ -17,6 +17,7 @@ from tests.compare import assert_same_rows
 STREAMED = {
     "stream_hourly_county_demand": ("trip_records", "demand"),
     "stream_merge_trip_updates": ("trip_updates", "merge"),
+    "stream_run_failures": ("load_runs", "failures"),
 }
 
 
