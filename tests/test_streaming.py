@@ -18,6 +18,7 @@ STREAMED = {
     "stream_hourly_county_demand": ("trip_records", "demand"),
     "stream_merge_trip_updates": ("trip_updates", "merge"),
     "stream_run_failures": ("load_runs", "failures"),
+    "stream_ingest_trips": ("trip_records", "ingest"),
 }
 
 
