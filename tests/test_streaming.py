@@ -19,6 +19,7 @@ STREAMED = {
     "stream_merge_trip_updates": ("trip_updates", "merge"),
     "stream_run_failures": ("load_runs", "failures"),
     "stream_ingest_trips": ("trip_records", "ingest"),
+    "stream_integrated_trips": ("trip_records", "integrated"),
 }
 
 
