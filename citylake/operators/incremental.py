@@ -50,14 +50,20 @@ def insert_new_rows(target: DataFrame, batch: DataFrame, match_columns: list[str
     column (nulls equal).  Repeats inside the batch are all kept, and no
     target row is touched.
 
-    Written as a left anti join on null-safe equality, which Spark still
-    plans as a hash-partitioned equi-join.  Only the match columns of the
-    target are read, narrowed to the batch's days when ``time_column`` is
-    given, and deduplicated so repeated target rows cost one probe entry.
+    Only the match columns of the target are read, narrowed to the batch's days
+    when ``time_column`` is given.  A batch of just these columns is counted together
+    with the target's rows: one shuffle, to which a row that is repeated adds
+    little.  A batch with further columns is joined to the target's distinct rows
+    on null-safe equality, which Spark still plans as a hash-partitioned equi-join.
     """
     existing = target.select(*match_columns)
     if time_column is not None:
         existing = narrow_to_batch_days(existing, batch, time_column)
+    if dict(existing.dtypes) == dict(batch.dtypes):
+        rows = existing.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        counted = rows.groupBy(*batch.columns).agg(F.min("_new").alias("_all_new"), F.sum("_new").alias("_copies"))
+        copies = F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))
+        return counted.where("_all_new = 1").withColumn("_copy", copies).select(*batch.columns)
     existing = existing.dropDuplicates()
     return batch.join(existing, null_safe_match(batch, existing, match_columns), "left_anti")
 

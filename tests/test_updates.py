@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citylake.contracts import AIR_QUALITY, AIR_QUALITY_UPDATE, TAXI_TRIPS, TAXI_TRIPS_UPDATE, WEATHER, WEATHER_UPDATE
+from citylake.operators.incremental import insert_new_rows
 from citylake.plans import ingest, products, updates
 from citylake.sources.readers import RawTables
 from citylake.store import TableStore
@@ -137,3 +138,18 @@ def test_platform_stores_validation_reports(spark, platform):
     issues = {(r.table_name, r.column_name, r.issue) for r in platform.read("validation_report").collect()}
     assert ("taxi_zone_lookup", "zone", "null_in_required") in issues
     assert ("weather", "datetime", "null_in_required") in issues
+
+
+def test_merge_shuffles_its_target_once(spark, capsys):
+    def made_up(values):  # made-up trips for the test
+        return spark.sql(f"SELECT timestamp(t) t, int(zone) zone, float(fare) fare FROM VALUES {values} AS v(t, zone, fare)")
+
+    target = made_up("('2024-01-01 10:00', 1, 5.0), ('2024-01-01 10:00', 1, 5.0), ('2024-01-02 10:00', 2, NULL)")
+    batch = made_up("('2024-01-01 10:00', 1, 5.0), ('2024-01-02 10:00', 2, NULL), ('2024-01-02 10:00', NULL, NULL), "
+                    "('2024-01-03 10:00', 3, 7.5), ('2024-01-03 10:00', 3, 7.5)")
+    new = insert_new_rows(target, batch, batch.columns)
+    assert new.dtypes == batch.dtypes
+    assert [(r.t.day, r.zone, r.fare) for r in new.orderBy("t").collect()] == [(2, None, None), (3, 3, 7.5), (3, 3, 7.5)]
+    new.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
