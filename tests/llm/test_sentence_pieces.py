@@ -6,7 +6,7 @@ import random
 import pytest
 
 from citylake.llm.sentence_pieces import PieceCodec, encode_pieces, read_model, splits_at_blanks
-from citylake.llm.word_table import WordTable, stretches, words
+from citylake.llm.word_table import WordTable, numbered_words, stretches, words
 
 #: Pieces of invented texts that meet blanks, their stand-in, markers and rare characters.
 PARTS = ["a", "the", "ing", "é", "世界", " ", "  ", " ", "\n", "\t", "▁", "\xa0", "　", "\x1c", "\x00", "🙂", "፨", "</s>", "<s>", "<0x41>", "12", "!!", "ﬁ"]
@@ -32,6 +32,21 @@ def test_words_join_to_the_text(texts):
         assert [w for part in stretches(text, 7) for w in part] == words(text)
 
 
+@pytest.mark.parametrize("more", [[], ["a\0b  a"]])
+def test_numbered_words_are_distinct_and_join_to_the_parts(more):
+    parts = [" a b a", "b", "a\n b  b \u2581 c", "\u4e16 b a"] + more
+    distinct, index, ends = numbered_words(parts)
+    assert len(set(distinct)) == len(distinct)
+    assert [[distinct[i] for i in index[a:b]] for a, b in zip(ends, ends[1:])] == list(map(words, parts))
+
+
+def test_distinct_words_are_asked_for_once():
+    asked = []
+    table = WordTable(lambda new: asked.extend(new) or [len(w) for w in new])
+    assert table.find_all(["a", " bc"]) + table.find_all([" bc", "def", "a"]) == [1, 3, 3, 3, 1]
+    assert asked == ["a", " bc", "def"]
+
+
 def test_word_table_asks_once_for_each_word():
     asked = []
     table = WordTable(lambda new: asked.extend(new) or [len(w) for w in new])
