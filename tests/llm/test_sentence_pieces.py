@@ -47,6 +47,15 @@ def test_distinct_words_are_asked_for_once():
     assert asked == ["a", " bc", "def"]
 
 
+def test_fewer_words_are_remembered_if_each_takes_more(monkeypatch):
+    monkeypatch.setattr("citylake.llm.word_table.TABLE_CHARS", 10_000)
+    for entry_chars in (10, 1000):
+        table = WordTable(lambda new: new, entry_chars)
+        for i in range(2000):
+            table.find_all([f"{i:04}"])
+        assert (len(table._known) + len(table._older)) * entry_chars <= 10_000 + 2 * entry_chars
+
+
 def test_word_table_asks_once_for_each_word():
     asked = []
     table = WordTable(lambda new: asked.extend(new) or [len(w) for w in new])
