@@ -59,6 +59,24 @@ def test_words_give_the_ids_of_whole_texts(definition, texts):
     assert [np.frombuffer(ids, np.uint32).tolist() for ids in table.encode(texts)] == whole
 
 
+def test_words_with_different_ends_are_encoded_once(definition):
+    table, asked = TokenTable(definition), []
+    encoded = table._encoded
+    table._encoded = lambda texts: asked.extend(texts) or encoded(texts)
+    text = "one house, two house. the house! a house\nhouse"
+    ids = np.frombuffer(table.encode([text])[0], np.uint32).tolist()
+    assert ids == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert "".join(asked).count(" house") == 1
+
+
+def test_pieces_never_make_up_a_special_token(definition):
+    table, reference = TokenTable(definition), Tokenizer.from_str(definition)
+    texts = ["a <|endoftext|> b", "a <|endoftext b", "x |> y", "a\0b c, d", "it's 'street' 12ab!"]  # made up for the test
+    for group in (texts, texts[:3], texts[4:]):
+        whole = [reference.encode(t, add_special_tokens=False).ids for t in group]
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in table.encode(group)] == whole
+
+
 def test_blocks_round_trip():
     random_ids = np.random.default_rng(1)
     for ids in ([], [7], [5] * 9, random_ids.integers(0, 70_000, 200_001), [0, 2**32 - 1]):
